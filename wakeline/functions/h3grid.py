@@ -6,9 +6,10 @@ aperture-7 hexagon hierarchy alternating Class II / Class III orientation,
 122 resolution-0 base cells, and 64-bit cell ids written as 15 lower-case
 hex characters.
 
-Everything runs inside the JVM as ordinary expressions (trigonometry,
-rounding and small literal lookup arrays), in staged projections, so the
-indexing stays in whole-stage code generation and never leaves Spark.
+Indexing runs in Spark tasks as an Arrow-batched pandas UDF over NumPy
+arrays (one vectorised pass per batch: face choice, gnomonic projection,
+hexagon rounding, the aperture-7 walk and the base-cell lookup). Hex
+labelling, joins and aggregations on the resulting ids stay in the JVM.
 
 Constants that must equal the H3 specification are listed below in plain
 form. The 540-entry (face, i, j, k) -> (base cell, rotation) lookup is not
@@ -20,8 +21,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from wakeline.session import ship_package
 
 # --------------------------------------------------------------------------- constants
 
@@ -329,218 +335,203 @@ def _pentagon_total_rotation(leading: int, n_rots: int, cw_offset: bool) -> int:
 
 # --------------------------------------------------------------------------- lookup arrays
 
-def _int_array(values) -> Column:
-    return F.array(*[F.lit(int(v)) for v in values])
-
-
-def _dbl_array(values) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
+_FACE_LAT = np.array([c[0] for c in FACE_CENTER])
+_FACE_LNG = np.array([c[1] for c in FACE_CENTER])
+_FACE_AZ = np.array(FACE_I_AXIS_AZIMUTH)
+_FACE_XYZ = np.array([_unit(*c) for c in FACE_CENTER])
 _FACE_IDX = [(f, i, j, k) for f in range(20) for i in range(3) for j in range(3) for k in range(3)]
-_LOOKUP_BC = [FACE_IJK_BASE_CELL[t][0] for t in _FACE_IDX]
-_LOOKUP_ROT = [FACE_IJK_BASE_CELL[t][1] for t in _FACE_IDX]
-_IS_PENT = [b[4] for b in BASE_CELLS]
-# (base cell, face) -> clockwise-offset flag, flattened as base_cell * 20 + face
-_CW_OFFSET = [
-    int(BASE_CELLS[b][4] == 1 and f in (BASE_CELLS[b][5], BASE_CELLS[b][6]))
-    for b in range(122) for f in range(20)
-]
-# digit rotation: (n * 7 + digit) -> rotated digit
-_ROT_DIGIT = [_rotate_ccw(d, n) for n in range(6) for d in range(7)]
-# pentagon: (cw * 42 + n_rots * 7 + leading digit) -> total ccw rotation
-_PENT_ROT = [
-    _pentagon_total_rotation(lead, n, bool(cw)) for cw in range(2) for n in range(6) for lead in range(7)
-]
-
-
-def _at(arr: list, idx: Column, kind: str = "int") -> Column:
-    lit = _int_array(arr) if kind == "int" else _dbl_array(arr)
-    return F.element_at(lit, (idx + 1).cast("int"))
+_LOOKUP_BC = np.array([FACE_IJK_BASE_CELL[t][0] for t in _FACE_IDX], dtype=np.int64)
+_LOOKUP_ROT = np.array([FACE_IJK_BASE_CELL[t][1] for t in _FACE_IDX], dtype=np.int64)
+_IS_PENT = np.array([b[4] for b in BASE_CELLS], dtype=bool)
+_CW1 = np.array([b[5] for b in BASE_CELLS], dtype=np.int64)
+_CW2 = np.array([b[6] for b in BASE_CELLS], dtype=np.int64)
+# digit rotation: [n, digit] -> rotated digit
+_ROT_DIGIT = np.array([[_rotate_ccw(d, n) for d in range(7)] for n in range(6)], dtype=np.int64)
+# pentagon: [cw, n_rots, leading digit] -> total ccw rotation
+_PENT_ROT = np.array(
+    [[[_pentagon_total_rotation(lead, n, bool(cw)) for lead in range(7)] for n in range(6)] for cw in range(2)],
+    dtype=np.int64,
+)
 
 
-def _pos_angle_col(a: Column) -> Column:
-    two_pi = 2 * math.pi
-    t = F.when(a < 0, a + two_pi).otherwise(a)
-    return F.when(t >= two_pi, t - two_pi).otherwise(t)
+def _pos_angle_np(a: np.ndarray) -> np.ndarray:
+    t = np.where(a < 0, a + 2 * math.pi, a)
+    return np.where(t >= 2 * math.pi, t - 2 * math.pi, t)
 
 
-def _round_half_away(x: Column) -> Column:
-    return F.round(x, 0).cast("long")
+def _lround(x: np.ndarray) -> np.ndarray:
+    """Round half away from zero, as C's lround."""
+    return (np.sign(x) * np.floor(np.abs(x) + 0.5)).astype(np.int64)
 
 
-def _normalize(i: Column, j: Column, k: Column) -> tuple[Column, Column, Column]:
-    m = F.least(i, j, k)
+def _normalize_np(i, j, k):
+    m = np.minimum(np.minimum(i, j), k)
     return i - m, j - m, k - m
 
 
-# --------------------------------------------------------------------------- staged column builders
-
-
-def _with(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
-    return df.withColumns(cols)
-
-
-def _face_hex2d(df: DataFrame, lat: Column, lng: Column, res: int, p: str) -> DataFrame:
-    """Closest face and hex2d coordinates at ``res``; null for missing/out-of-range points."""
-    ok = (
-        lat.isNotNull() & lng.isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
-        & (lat >= -90) & (lat <= 90) & (lng >= -180) & (lng <= 180)
+def _point_ijk_np(lat_deg: np.ndarray, lng_deg: np.ndarray, res: int):
+    """(valid, face, i, j, k) of the hexagon containing each point on its closest face."""
+    valid = (
+        np.isfinite(lat_deg) & np.isfinite(lng_deg)
+        & (lat_deg >= -90) & (lat_deg <= 90) & (lng_deg >= -180) & (lng_deg <= 180)
     )
-    la = F.when(ok, F.radians(lat))
-    ln = F.when(ok, F.radians(lng))
-    df = _with(df, {f"{p}la": la, f"{p}ln": ln})
-    la, ln = F.col(f"{p}la"), F.col(f"{p}ln")
-    cl = F.cos(la)
-    df = _with(df, {f"{p}x": F.cos(ln) * cl, f"{p}y": F.sin(ln) * cl, f"{p}z": F.sin(la)})
-    x, y, z = F.col(f"{p}x"), F.col(f"{p}y"), F.col(f"{p}z")
-    sqds = []
-    for lat0, lng0 in FACE_CENTER:
-        fx, fy, fz = _unit(lat0, lng0)
-        sqds.append((x - fx) * (x - fx) + (y - fy) * (y - fy) + (z - fz) * (z - fz))
-    df = _with(df, {f"{p}d{f}": s for f, s in enumerate(sqds)})
-    best = F.least(*[F.col(f"{p}d{f}") for f in range(20)])
-    face = F.coalesce(*[F.when(F.col(f"{p}d{f}") == best, F.lit(f)) for f in range(20)])
-    df = _with(df, {f"{p}face": face, f"{p}sqd": best}).drop(*[f"{p}d{f}" for f in range(20)])
-    face = F.col(f"{p}face")
-    flat = _at([c[0] for c in FACE_CENTER], face, "dbl")
-    flng = _at([c[1] for c in FACE_CENTER], face, "dbl")
-    az_i = _at(FACE_I_AXIS_AZIMUTH, face, "dbl")
-    r = F.acos(1 - F.col(f"{p}sqd") / 2)
-    az = F.atan2(
-        F.cos(la) * F.sin(ln - flng),
-        F.cos(flat) * F.sin(la) - F.sin(flat) * F.cos(la) * F.cos(ln - flng),
+    la = np.radians(np.where(valid, lat_deg, 0.0))
+    ln = np.radians(np.where(valid, lng_deg, 0.0))
+    cl = np.cos(la)
+    pts = np.stack([np.cos(ln) * cl, np.sin(ln) * cl, np.sin(la)], axis=1)
+    sqd_all = ((pts[:, None, :] - _FACE_XYZ[None, :, :]) ** 2).sum(axis=2)
+    face = np.argmin(sqd_all, axis=1)
+    sqd = sqd_all[np.arange(len(face)), face]
+    r = np.arccos(np.clip(1 - sqd / 2, -1.0, 1.0))
+    flat, flng = _FACE_LAT[face], _FACE_LNG[face]
+    az = np.arctan2(
+        np.cos(la) * np.sin(ln - flng),
+        np.cos(flat) * np.sin(la) - np.sin(flat) * np.cos(la) * np.cos(ln - flng),
     )
-    theta = _pos_angle_col(az_i - _pos_angle_col(az))
+    theta = _pos_angle_np(_FACE_AZ[face] - _pos_angle_np(az))
     if res % 2 == 1:
-        theta = _pos_angle_col(theta - AP7_ROT_RADS)
-    df = _with(df, {f"{p}r": r, f"{p}th": theta})
-    r = F.tan(F.col(f"{p}r")) / RES0_U_GNOMONIC
+        theta = _pos_angle_np(theta - AP7_ROT_RADS)
+    small = r < EPSILON
+    r = np.tan(r) / RES0_U_GNOMONIC
     for _ in range(res):
         r = r * SQRT7
-    small = F.col(f"{p}r") < EPSILON
-    df = _with(
-        df,
-        {
-            f"{p}hx": F.when(small, F.lit(0.0)).otherwise(r * F.cos(F.col(f"{p}th"))),
-            f"{p}hy": F.when(small, F.lit(0.0)).otherwise(r * F.sin(F.col(f"{p}th"))),
-        },
-    )
-    return df.drop(f"{p}la", f"{p}ln", f"{p}x", f"{p}y", f"{p}z", f"{p}sqd", f"{p}r", f"{p}th")
-
-
-def _hex2d_ijk(df: DataFrame, p: str) -> DataFrame:
-    """Round hex2d coordinates to the containing hexagon (normalised i, j, k)."""
-    vx, vy = F.col(f"{p}hx"), F.col(f"{p}hy")
-    a1, a2 = F.abs(vx), F.abs(vy)
+    vx = np.where(small, 0.0, r * np.cos(theta))
+    vy = np.where(small, 0.0, r * np.sin(theta))
+    # round the hex2d position to the containing hexagon
+    a1, a2 = np.abs(vx), np.abs(vy)
     x2 = a2 / SIN60
     x1 = a1 + x2 / 2.0
-    df = _with(df, {f"{p}x1": x1, f"{p}x2": x2})
-    x1, x2 = F.col(f"{p}x1"), F.col(f"{p}x2")
-    m1, m2 = F.floor(x1), F.floor(x2)
-    df = _with(df, {f"{p}m1": m1, f"{p}m2": m2, f"{p}r1": x1 - m1, f"{p}r2": x2 - m2})
-    m1, m2, r1, r2 = (F.col(f"{p}{n}") for n in ("m1", "m2", "r1", "r2"))
-    i = (
-        F.when((r1 < 0.5) & (r1 < 1.0 / 3.0), m1)
-        .when(r1 < 0.5, F.when(((1.0 - r1) <= r2) & (r2 < 2.0 * r1), m1 + 1).otherwise(m1))
-        .when(r1 < 2.0 / 3.0, F.when(((2.0 * r1 - 1.0) < r2) & (r2 < (1.0 - r1)), m1).otherwise(m1 + 1))
-        .otherwise(m1 + 1)
+    m1, m2 = np.floor(x1).astype(np.int64), np.floor(x2).astype(np.int64)
+    r1, r2 = x1 - m1, x2 - m2
+    lt_half, lt_third, lt_2third = r1 < 0.5, r1 < 1.0 / 3.0, r1 < 2.0 / 3.0
+    i = np.where(
+        lt_half,
+        np.where(lt_third, m1, np.where(((1.0 - r1) <= r2) & (r2 < 2.0 * r1), m1 + 1, m1)),
+        np.where(lt_2third, np.where(((2.0 * r1 - 1.0) < r2) & (r2 < (1.0 - r1)), m1, m1 + 1), m1 + 1),
     )
-    j = (
-        F.when((r1 < 0.5) & (r1 < 1.0 / 3.0), F.when(r2 < (1.0 + r1) / 2.0, m2).otherwise(m2 + 1))
-        .when(r1 < 2.0 / 3.0, F.when(r2 < (1.0 - r1), m2).otherwise(m2 + 1))
-        .otherwise(F.when(r2 < r1 / 2.0, m2).otherwise(m2 + 1))
+    j = np.where(
+        lt_half & lt_third,
+        np.where(r2 < (1.0 + r1) / 2.0, m2, m2 + 1),
+        np.where(lt_2third, np.where(r2 < (1.0 - r1), m2, m2 + 1), np.where(r2 < r1 / 2.0, m2, m2 + 1)),
     )
-    df = _with(df, {f"{p}i": i, f"{p}j": j})
-    i, j = F.col(f"{p}i"), F.col(f"{p}j")
     even = (j % 2) == 0
-    folded_i = F.when(
-        vx < 0,
-        F.when(even, i - 2 * (i - F.floor(j / 2))).otherwise(i - (2 * (i - F.floor((j + 1) / 2)) + 1)),
-    ).otherwise(i)
-    df = _with(df, {f"{p}i": folded_i})
-    i = F.col(f"{p}i")
-    i2 = F.when(vy < 0, i - F.floor((2 * j + 1) / 2)).otherwise(i)
-    j2 = F.when(vy < 0, -j).otherwise(j)
-    ni, nj, nk = _normalize(i2, j2, F.lit(0).cast("long"))
-    df = _with(df, {f"{p}i": ni, f"{p}j": nj, f"{p}k": nk})
-    return df.drop(f"{p}x1", f"{p}x2", f"{p}m1", f"{p}m2", f"{p}r1", f"{p}r2", f"{p}hx", f"{p}hy")
-
-
-def _cell_from_ijk(df: DataFrame, res: int, p: str, out: str) -> DataFrame:
-    """Walk the aperture-7 hierarchy up to resolution 0, then build the 64-bit id."""
+    folded = np.where(even, i - 2 * (i - j // 2), i - (2 * (i - (j + 1) // 2) + 1))
+    i = np.where(vx < 0, folded, i)
+    i = np.where(vy < 0, i - (2 * j + 1) // 2, i)
+    j = np.where(vy < 0, -j, j)
+    i, j, k = _normalize_np(i, j, np.zeros_like(i))
+    return valid, face, i, j, k
+
+
+def _ijk_to_cell_np(face, i, j, k, res: int) -> np.ndarray:
+    """Cell ids (int64) from hexagon coordinates on a face; -1 when off the lookup range."""
+    digits = []
     for r in range(res - 1, -1, -1):
-        i, j, k = F.col(f"{p}i"), F.col(f"{p}j"), F.col(f"{p}k")
         ii, jj = i - k, j - k
         if (r + 1) % 2 == 1:  # Class III child: parent via counter-clockwise aperture 7
-            pi = _round_half_away((3 * ii - jj) / 7.0)
-            pj = _round_half_away((ii + 2 * jj) / 7.0)
+            pi, pj = _lround((3 * ii - jj) / 7.0), _lround((ii + 2 * jj) / 7.0)
         else:
-            pi = _round_half_away((2 * ii + jj) / 7.0)
-            pj = _round_half_away((3 * jj - ii) / 7.0)
-        pi, pj, pk = _normalize(pi, pj, F.lit(0).cast("long"))
-        df = _with(df, {f"{p}pi": pi, f"{p}pj": pj, f"{p}pk": pk})
-        pi, pj, pk = F.col(f"{p}pi"), F.col(f"{p}pj"), F.col(f"{p}pk")
+            pi, pj = _lround((2 * ii + jj) / 7.0), _lround((3 * jj - ii) / 7.0)
+        pi, pj, pk = _normalize_np(pi, pj, np.zeros_like(pi))
         if (r + 1) % 2 == 1:
             ci, cj, ck = 3 * pi + pj, 3 * pj + pk, pi + 3 * pk
         else:
             ci, cj, ck = 3 * pi + pk, pi + 3 * pj, pj + 3 * pk
-        ci, cj, ck = _normalize(ci, cj, ck)
-        di, dj, dk = _normalize(i - ci, j - cj, k - ck)
-        df = _with(
-            df,
-            {f"{p}g{r + 1}": 4 * di + 2 * dj + dk, f"{p}i": pi, f"{p}j": pj, f"{p}k": pk},
-        ).drop(f"{p}pi", f"{p}pj", f"{p}pk")
-    face = F.col(f"{p}face")
-    i, j, k = F.col(f"{p}i"), F.col(f"{p}j"), F.col(f"{p}k")
-    in_range = (i <= 2) & (j <= 2) & (k <= 2)
-    idx = face * 27 + i * 9 + j * 3 + k
-    df = _with(
-        df,
-        {
-            f"{p}bc": F.when(in_range, _at(_LOOKUP_BC, idx)),
-            f"{p}rot": F.when(in_range, _at(_LOOKUP_ROT, idx)),
-        },
-    )
-    bc, rot = F.col(f"{p}bc"), F.col(f"{p}rot")
-    digits = [F.col(f"{p}g{r}") for r in range(1, res + 1)]
-    leading = F.coalesce(*[F.when(d != 0, d) for d in digits], F.lit(0))
-    cw = _at(_CW_OFFSET, bc * 20 + face)
-    pent_rot = _at(_PENT_ROT, cw * 42 + rot * 7 + leading)
-    total = F.when(_at(_IS_PENT, bc) == 1, pent_rot).otherwise(rot)
-    df = _with(df, {f"{p}tot": total})
-    total = F.col(f"{p}tot")
-    cell = F.lit((1 << 59) | (res << 52)).cast("long") + F.shiftleft(bc.cast("long"), 45)
+        ci, cj, ck = _normalize_np(ci, cj, ck)
+        di, dj, dk = _normalize_np(i - ci, j - cj, k - ck)
+        digits.append(4 * di + 2 * dj + dk)
+        i, j, k = pi, pj, pk
+    digits = digits[::-1]  # resolution 1 first
+    in_range = (i >= 0) & (j >= 0) & (k >= 0) & (i <= 2) & (j <= 2) & (k <= 2)
+    idx = np.where(in_range, face * 27 + i * 9 + j * 3 + k, 0)
+    bc, rot = _LOOKUP_BC[idx], _LOOKUP_ROT[idx]
+    lead = np.zeros_like(bc)
+    for d in reversed(digits):
+        lead = np.where(d != 0, d, lead)
+    cw = ((_CW1[bc] == face) | (_CW2[bc] == face)).astype(np.int64)
+    total = np.where(_IS_PENT[bc], _PENT_ROT[cw, rot, lead], rot)
+    cell = np.full(len(bc), (1 << 59) | (res << 52), dtype=np.int64) + (bc << 45)
     for r in range(1, 16):
-        if r <= res:
-            d = _at(_ROT_DIGIT, total * 7 + F.col(f"{p}g{r}")).cast("long")
-        else:
-            d = F.lit(7).cast("long")
-        cell = cell + F.shiftleft(d, 3 * (15 - r))
-    df = _with(df, {out: F.when(in_range, cell)})
-    return df.drop(
-        *[f"{p}g{r}" for r in range(1, res + 1)],
-        f"{p}i", f"{p}j", f"{p}k", f"{p}bc", f"{p}rot", f"{p}tot",
-    )
+        d = _ROT_DIGIT[total, digits[r - 1]] if r <= res else np.full(len(bc), 7, dtype=np.int64)
+        cell = cell + (d << (3 * (15 - r)))
+    return np.where(in_range, cell, -1)
+
+
+def latlng_to_cell(lat_deg: np.ndarray, lng_deg: np.ndarray, res: int) -> np.ndarray:
+    """H3 cell ids for arrays of points (degrees); -1 for missing or out-of-range points."""
+    lat_deg = np.asarray(lat_deg, dtype=float)
+    lng_deg = np.asarray(lng_deg, dtype=float)
+    if lat_deg.size == 0:
+        return np.zeros(0, dtype=np.int64)
+    valid, face, i, j, k = _point_ijk_np(lat_deg, lng_deg, res)
+    return np.where(valid, _ijk_to_cell_np(face, i, j, k, res), -1)
+
+
+def _ijk_center_np(face, i, j, k, res: int):
+    """Centre (lat, lng degrees) of hexagon (i, j, k) on a face's plane at ``res``."""
+    x = (i - k) - 0.5 * (j - k)
+    y = (j - k) * SIN60
+    r = np.hypot(x, y)
+    theta = np.arctan2(y, x)
+    scaled = r.astype(float)
+    for _ in range(res):
+        scaled = scaled / SQRT7
+    dist = np.arctan(scaled * RES0_U_GNOMONIC)
+    if res % 2 == 1:
+        theta = _pos_angle_np(theta + AP7_ROT_RADS)
+    az = _pos_angle_np(_FACE_AZ[face] - theta)
+    lat1, lng1 = _FACE_LAT[face], _FACE_LNG[face]
+    sinlat = np.sin(lat1) * np.cos(dist) + np.cos(lat1) * np.sin(dist) * np.cos(az)
+    lat = np.arcsin(np.clip(sinlat, -1.0, 1.0))
+    sinlng = np.sin(az) * np.sin(dist) / np.cos(lat)
+    coslng = (np.cos(dist) - np.sin(lat1) * np.sin(lat)) / np.cos(lat1) / np.cos(lat)
+    lng = lng1 + np.arctan2(np.clip(sinlng, -1.0, 1.0), np.clip(coslng, -1.0, 1.0))
+    lng = np.where(lng > math.pi, lng - 2 * math.pi, np.where(lng < -math.pi, lng + 2 * math.pi, lng))
+    small = r < EPSILON
+    return np.degrees(np.where(small, lat1, lat)), np.degrees(np.where(small, lng1, lng))
+
+
+def cell_center_of_point(lat_deg, lng_deg, res: int):
+    """Centre of the cell containing each point (computed on the point's face plane)."""
+    lat_deg = np.asarray(lat_deg, dtype=float)
+    lng_deg = np.asarray(lng_deg, dtype=float)
+    valid, face, i, j, k = _point_ijk_np(lat_deg, lng_deg, res)
+    c_lat, c_lng = _ijk_center_np(face, i, j, k, res)
+    return np.where(valid, c_lat, np.nan), np.where(valid, c_lng, np.nan), valid
+
+
+# The cell itself and its six neighbours, as ijk offsets.
+RING1_OFFSETS = [(0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 1), (1, 1, 0), (0, 1, 1), (1, 0, 1)]
+
+
+def ring_cells_of_point(lat_deg, lng_deg, res: int) -> np.ndarray:
+    """(n, 7) cell ids: the point's cell and the six unit steps around it on its face plane.
+
+    Steps across face edges or around a pentagon resolve through the same
+    base-cell lookup as any point lying there; around a pentagon one step
+    repeats a neighbour.
+    """
+    lat_deg = np.asarray(lat_deg, dtype=float)
+    lng_deg = np.asarray(lng_deg, dtype=float)
+    valid, face, i, j, k = _point_ijk_np(lat_deg, lng_deg, res)
+    out = []
+    for a, b, c in RING1_OFFSETS:
+        ni, nj, nk = _normalize_np(i + a, j + b, k + c)
+        out.append(np.where(valid, _ijk_to_cell_np(face, ni, nj, nk, res), -1))
+    return np.stack(out, axis=1) if len(lat_deg) else np.zeros((0, 7), dtype=np.int64)
 
 
-def with_cell_id(df: DataFrame, lat: str, lng: str, res: int, out: str) -> DataFrame:
-    """Adds the H3 cell id (bigint) containing (lat, lng) degrees at ``res``.
+# --------------------------------------------------------------------------- Spark columns
 
-    Null when a coordinate is null, NaN or outside [-90, 90] / [-180, 180].
-    """
-    p = f"_h3{res}_"
-    staged = _face_hex2d(df, F.col(lat), F.col(lng), res, p)
-    staged = staged.withColumn(f"{p}valid", F.col(f"{p}face").isNotNull())
-    staged = _hex2d_ijk(staged, p)
-    staged = _cell_from_ijk(staged, res, p, out)
-    # The guard below is always true but not foldable: it stops Catalyst from
-    # pushing later filters through the staged projections, which would inline
-    # every stage into the predicate and grow the expression tree exponentially.
-    guard = F.spark_partition_id() >= 0
-    return staged.withColumn(out, F.when(F.col(f"{p}valid") & guard, F.col(out))).drop(
-        f"{p}valid", f"{p}face"
-    )
+
+def _cell_udf(res: int):
+    @F.pandas_udf(T.LongType())
+    def cell_id(lat: pd.Series, lng: pd.Series) -> pd.Series:
+        ids = latlng_to_cell(lat.to_numpy(dtype=float, na_value=np.nan), lng.to_numpy(dtype=float, na_value=np.nan), res)
+        # nullable int64 built directly: ids exceed 2**53, so they must never pass through float
+        return pd.Series(pd.arrays.IntegerArray(ids, ids < 0))
+
+    return cell_id
 
 
 def cell_label(cell_id: Column) -> Column:
@@ -548,7 +539,56 @@ def cell_label(cell_id: Column) -> Column:
     return F.lower(F.hex(cell_id))
 
 
+def cell_id_column(lat: Column, lng: Column, res: int) -> Column:
+    """H3 cell id (bigint) containing (lat, lng) degrees; null when missing or out of range."""
+    return _cell_udf(res)(lat, lng)
+
+
+def with_cell_id(df: DataFrame, lat: str, lng: str, res: int, out: str) -> DataFrame:
+    ship_package(df.sparkSession)
+    return df.withColumn(out, cell_id_column(F.col(lat), F.col(lng), res))
+
+
 def with_cell(df: DataFrame, lat: str, lng: str, res: int, out: str) -> DataFrame:
     """Adds the H3 cell containing (lat, lng) as its hexadecimal label."""
-    tmp = f"_{out}_id"
-    return with_cell_id(df, lat, lng, res, tmp).withColumn(out, cell_label(F.col(tmp))).drop(tmp)
+    ship_package(df.sparkSession)
+    return df.withColumn(out, cell_label(cell_id_column(F.col(lat), F.col(lng), res)))
+
+
+_CENTER = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lng", T.DoubleType())])
+
+
+def with_cell_center(df: DataFrame, lat: str, lng: str, res: int, out_lat: str, out_lng: str) -> DataFrame:
+    """Adds the centre (degrees) of the cell containing each point."""
+    ship_package(df.sparkSession)
+
+    @F.pandas_udf(_CENTER)
+    def center(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+        c_lat, c_lng, valid = cell_center_of_point(
+            a.to_numpy(dtype=float, na_value=np.nan), b.to_numpy(dtype=float, na_value=np.nan), res
+        )
+        return pd.DataFrame({"lat": np.where(valid, c_lat, np.nan), "lng": np.where(valid, c_lng, np.nan)})
+
+    tmp = f"_{out_lat}_c"
+    return (
+        df.withColumn(tmp, center(F.col(lat), F.col(lng)))
+        .withColumn(out_lat, F.col(f"{tmp}.lat"))
+        .withColumn(out_lng, F.col(f"{tmp}.lng"))
+        .drop(tmp)
+    )
+
+
+def with_ring_cells(df: DataFrame, lat: str, lng: str, res: int, out: str) -> DataFrame:
+    """One row per cell within one grid step of the point's cell (seven, six at a pentagon)."""
+    ship_package(df.sparkSession)
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def ring(a: pd.Series, b: pd.Series) -> pd.Series:
+        ids = ring_cells_of_point(
+            a.to_numpy(dtype=float, na_value=np.nan), b.to_numpy(dtype=float, na_value=np.nan), res
+        )
+        return pd.Series([[int(v) for v in row if v >= 0] for row in ids])
+
+    tmp = f"_{out}_ring"
+    exploded = df.withColumn(tmp, F.explode(ring(F.col(lat), F.col(lng))))
+    return exploded.withColumn(out, cell_label(F.col(tmp))).drop(tmp).dropDuplicates([*df.columns, out])

@@ -125,3 +125,45 @@ def sentinel_nullify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def v2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.normalize_v2_layout(read_table(use_utc(spark), data_dir, "ais_points_v2"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names),
+# used by the tests to check the jobs above on small data.
+DATASET_TOTALS_SQL = """
+SELECT count(*)::BIGINT AS n_rows, count(DISTINCT mmsi)::BIGINT AS n_vessels
+FROM ais_positions
+"""
+
+DAILY_VESSELS_EXACT_SQL = """
+SELECT CAST(timezone('UTC', base_date_time) AS DATE) AS event_date,
+       count(DISTINCT mmsi)::BIGINT AS vessels
+FROM ais_positions
+WHERE base_date_time IS NOT NULL
+GROUP BY 1
+"""
+
+DAYS_ACTIVE_SQL = """
+SELECT mmsi, count(DISTINCT CAST(timezone('UTC', base_date_time) AS DATE))::BIGINT AS n_days
+FROM ais_positions
+WHERE mmsi IS NOT NULL AND base_date_time IS NOT NULL
+GROUP BY mmsi
+"""
+
+DUPLICATE_SUMMARY_SQL = """
+WITH g AS (
+  SELECT count(*) AS n FROM ais_positions GROUP BY mmsi, base_date_time, lat, lon HAVING count(*) > 1
+)
+SELECT coalesce(sum(n), 0)::BIGINT AS rows_in_groups, count(*)::BIGINT AS groups,
+       (coalesce(sum(n), 0) - count(*))::BIGINT AS surplus
+FROM g
+"""
+
+STATIC_ATTRIBUTE_COUNTS_SQL = """
+SELECT mmsi,
+       count(DISTINCT vessel_type)::BIGINT AS n_types,
+       count(DISTINCT length)::BIGINT AS n_lengths,
+       count(DISTINCT width)::BIGINT AS n_widths,
+       count(DISTINCT vessel_name)::BIGINT AS n_names
+FROM ais_positions
+GROUP BY mmsi
+"""

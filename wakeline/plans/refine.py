@@ -49,3 +49,41 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ingest_run_log(_raw(spark, data_dir).select(*RAW_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+_REASONS_SQL = """
+concat_ws(',',
+  CASE WHEN mmsi IS NULL OR NOT regexp_full_match(mmsi, '[0-9]{9}') OR mmsi = '000000000'
+       THEN 'bad_mmsi' END,
+  CASE WHEN base_date_time IS NULL THEN 'no_timestamp' END,
+  CASE WHEN lat IS NULL OR isnan(lat) OR lat < -90 OR lat > 90 THEN 'bad_lat' END,
+  CASE WHEN lon IS NULL OR isnan(lon) OR lon < -180 OR lon > 180 THEN 'bad_lon' END,
+  CASE WHEN coalesce(lat = 0 AND lon = 0, false) THEN 'zero_position' END,
+  CASE WHEN sog IS NULL OR isnan(sog) OR sog < 0 OR sog > 60 THEN 'bad_sog' END,
+  CASE WHEN cog IS NULL OR isnan(cog) OR cog < 0 OR cog >= 360 THEN 'bad_cog' END)
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH m AS (SELECT {_REASONS_SQL} AS reasons FROM ais_positions)
+SELECT reason, count(*)::BIGINT AS n_rows
+FROM (SELECT unnest(string_split(reasons, ',')) AS reason FROM m WHERE reasons <> '')
+GROUP BY reason
+"""
+
+BATCH_BALANCE_SQL = f"""
+WITH m AS (SELECT *, {_REASONS_SQL} AS reasons FROM ais_positions),
+kb AS (SELECT DISTINCT mmsi, base_date_time, ingested_at FROM m WHERE reasons = ''),
+kf AS (SELECT *, min(ingested_at) OVER (PARTITION BY mmsi, base_date_time) AS first_at FROM kb),
+ins AS (SELECT ingested_at, count(*) AS rows_valid,
+               count(*) FILTER (WHERE ingested_at = first_at) AS rows_inserted
+        FROM kf GROUP BY ingested_at),
+b AS (SELECT ingested_at, count(*) AS rows_in,
+             count(*) FILTER (WHERE reasons <> '') AS rows_quarantined
+      FROM m GROUP BY ingested_at)
+SELECT b.ingested_at AS batch_at, b.rows_in::BIGINT AS rows_in,
+       coalesce(ins.rows_valid, 0)::BIGINT AS rows_valid,
+       b.rows_quarantined::BIGINT AS rows_quarantined,
+       coalesce(ins.rows_inserted, 0)::BIGINT AS rows_inserted
+FROM b LEFT JOIN ins USING (ingested_at)
+"""
