@@ -13,16 +13,36 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.bpe import CACHED_PIECES, split
 from wakeline.session import ship_package
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+class Tokens(dict):
+    """Token ids of pieces of text as little-endian 32-bit integers, encoded when first asked for."""
+
+    def __init__(self, vocabulary: bytes) -> None:
+        ranks = {base64.b64decode(a): int(b) for a, b in (x.split() for x in vocabulary.splitlines() if x)}
+        self.encoding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        if len(piece) <= 64:
+            self[piece] = ids
+        return ids
+
+    def of(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, split(text)))
+
+
 @lru_cache(maxsize=2)
-def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(a): int(b) for a, b in (x.split() for x in vocabulary.splitlines() if x)}
-    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+def tokens(vocabulary: bytes) -> Tokens:
+    """One table for all tasks of a Python worker."""
+    return Tokens(vocabulary)
 
 
 class Packer:
@@ -100,7 +120,8 @@ def pack(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one file of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = _encoding(shared.value).encode_to_numpy, Packer(length, windows)
+        encode, packer = tokens(shared.value).of, Packer(length, windows)
+        end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
         kind = None
@@ -124,8 +145,7 @@ def pack(
         for part in batches:
             kind = part.schema.field(0).type
             for doc, text in zip(part.column(0), part.column(1)):
-                ids = encode(text.as_py(), disallowed_special=())
-                written(packer.add(doc.as_py(), np.append(ids, end_id).astype("<u4")))
+                written(packer.add(doc.as_py(), np.frombuffer(encode(text.as_py()) + end, "<u4")))
                 if len(rows) >= 4000:
                     yield batch()
         written(packer.close())
