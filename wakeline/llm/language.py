@@ -114,7 +114,8 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 1000) -> LanguageMod
         .where(F.col("place") <= rows_per_language).select("doc_id").distinct()
     )
     counts = (
-        known.select("doc_id", "lang", F.col("text").cast("binary").alias("text")).join(picked, "doc_id", "left_semi")
+        known.select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
+        .join(F.broadcast(picked), "doc_id", "left_semi")  # rows_per_language for each at most
         .select("lang", "text").mapInArrow(_counts, "lang string, feature long, n long")
         .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
     )
