@@ -34,7 +34,7 @@ def reject_rules(prefix: str = "") -> list[tuple[str, Column]]:
     lat, lon = F.col(prefix + "lat"), F.col(prefix + "lon")
     sog, cog = F.col(prefix + "sog"), F.col(prefix + "cog")
     return [
-        ("bad_mmsi", mmsi.isNull() | ~mmsi.rlike("^[0-9]{9}$") | (mmsi == "000000000")),
+        ("bad_mmsi", mmsi.isNull() | ~mmsi.rlike(r"^[0-9]{9}\z") | (mmsi == "000000000")),
         ("no_timestamp", ts.isNull()),
         ("bad_lat", _missing(lat) | (lat < -90) | (lat > 90)),
         ("bad_lon", _missing(lon) | (lon < -180) | (lon > 180)),

@@ -166,13 +166,11 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[
     return [tuple(n) for n in nodes]
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    tree = int(pdf["tree"].iloc[0])
-    psi = int(pdf["psi"].iloc[0])
-    pdf = pdf.sort_values(["_h", "event_date", "mmsi"]).head(psi)
+def _fit_group(pdf: pd.DataFrame, seed: int) -> pd.DataFrame:
+    tree, psi = int(pdf["tree"].iloc[0]), len(pdf)
     pdf = pdf.sort_values(["event_date", "mmsi"])
     x = pdf[FEATURES].to_numpy(dtype=float)
-    rng = np.random.default_rng([SEED, tree])
+    rng = np.random.default_rng([seed, tree])
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
     rows = _grow_tree(x, rng, max_depth)
     out = pd.DataFrame(rows, columns=["node", "feature", "threshold", "left", "right", "size"])
@@ -185,33 +183,20 @@ def fit_isolation_forest(
 ) -> tuple[DataFrame, int]:
     """Grow the forest on complete model inputs; returns (node table, psi).
 
-    Each tree takes the psi rows with the smallest hash of (seed, tree, key).
-    Rows are offered to a tree only when their hash falls below a threshold
-    chosen so that, with overwhelming probability, at least psi rows pass;
-    the grouped step then keeps exactly the psi smallest. Only about
-    ``n_trees * psi`` (row, tree) pairs are ever produced.
+    Each tree takes exactly the psi rows with the smallest hash of (seed, tree, key).
+    The training sample is bounded by its recipe, so all its rows are ranked for every tree.
     """
     complete = inputs.where(F.col("complete")).select("event_date", "mmsi", *FEATURES)
     n = complete.count()
     psi = min(MAX_SUBSAMPLE, n)
     if psi == 0:
         raise ValueError("no complete training rows")
-    share = 1.0 if n <= psi else min(1.0, (psi + 6.0 * math.sqrt(psi) + 16.0) / n)
-    cut = min(int(share * 2.0**63), 2**63 - 1)
-    trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
-
-    def h(t):
-        # hash of (seed, tree, key) as a non-negative long
-        return F.shiftrightunsigned(
-            F.xxhash64(F.lit(seed), t, F.col("event_date"), F.col("mmsi")), 1
-        )
-
-    picked = complete.select(
-        "*",
-        F.explode(F.filter(trees, lambda t: h(t) <= F.lit(cut))).alias("tree"),
-    ).withColumn("_h", h(F.col("tree")))
-    picked = picked.withColumn("psi", F.lit(psi))
-    nodes = picked.groupBy("tree").applyInPandas(_fit_group, NODE_SCHEMA)
+    picked = complete.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")).withColumn(
+        "_h", F.xxhash64(F.lit(seed), "tree", "event_date", "mmsi")
+    )
+    order = Window.partitionBy("tree").orderBy("_h", "event_date", "mmsi")
+    picked = picked.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= psi)
+    nodes = picked.groupBy("tree").applyInPandas(lambda pdf: _fit_group(pdf, seed), NODE_SCHEMA)
     return nodes, psi
 
 

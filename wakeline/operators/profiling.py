@@ -359,16 +359,19 @@ def label_vessel_types(pos: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def nullify_sentinels(pos: DataFrame) -> DataFrame:
-    """Keep every row; in-band 'not available' codes and impossible values become null."""
+    """Keep every row; in-band 'not available' codes and impossible values become null; NaN stays."""
     def null_if(cond: Column, c: str) -> Column:
         return F.when(F.coalesce(cond, F.lit(False)), F.lit(None).cast(RAW[c].dataType)).otherwise(
             F.col(c)
         ).alias(c)
 
+    def above(c: str, limit: float) -> Column:
+        return (F.col(c) > limit) & ~F.isnan(c)  # NaN compares as the largest number
+
     heading = F.col("heading")
     replaced = {
-        "heading": null_if((heading == 511) | (heading < 0) | (heading > 359), "heading"),
-        "sog": null_if(F.col("sog") > 60, "sog"),
+        "heading": null_if((heading == 511) | (heading < 0) | above("heading", 359), "heading"),
+        "sog": null_if(above("sog", 60), "sog"),
         "cog": null_if(F.col("cog") == 360, "cog"),
         "length": null_if(F.col("length") <= 0, "length"),
         "width": null_if(F.col("width") <= 0, "width"),

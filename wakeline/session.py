@@ -34,10 +34,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for one run."""
-    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()

@@ -23,12 +23,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wakeline.operators import incremental as I
 from wakeline.operators import refine as R
 from wakeline.operators import spatial as S
 from wakeline.operators import tracks as TR
-from wakeline.schemas import RAW, RAW_COLUMNS, SILVER_COLUMNS
+from wakeline.schemas import PRESENCE, RAW, RAW_COLUMNS, SILVER, SILVER_COLUMNS, TRACKS, TRAFFIC
+
+SILVER_TABLE = T.StructType([*SILVER.fields, T.StructField("batch_id", T.IntegerType())])
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """A lake table, or None before its first write. Tables that may hold no file yet need a schema."""
+    if not _exists(spark, path):
+        return None
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
 # --------------------------------------------------------------------------- raw
@@ -112,7 +118,7 @@ def _refine_batch(lake: Lake):
             )
             candidates = R.first_valid_copies(R.valid_rows(marked)).persist()
             days = [r[0] for r in candidates.select("event_date").distinct().collect()]
-            earlier = _read_or_none(spark, lake.path("silver"))
+            earlier = _read_or_none(spark, lake.path("silver"), SILVER_TABLE)
             fresh = candidates
             if earlier is not None and days:
                 known = earlier.where(
@@ -150,17 +156,15 @@ def refine_raw(spark: SparkSession, lake: Lake) -> None:
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    silver = _read_or_none(spark, lake.path("silver"))
+    silver = _read_or_none(spark, lake.path("silver"), SILVER_TABLE)
     if silver is None:
-        from wakeline.schemas import SILVER
-
         return spark.createDataFrame([], SILVER)
     return silver.select(*SILVER_COLUMNS)
 
 
 # --------------------------------------------------------------------------- daily products
 
-PRODUCTS = ("tracks", "presence", "traffic")
+PRODUCTS = {"tracks": TRACKS, "presence": PRESENCE, "traffic": TRAFFIC}
 
 
 def current_marks(spark: SparkSession, lake: Lake, name: str, initial: DataFrame | None) -> DataFrame | None:
@@ -179,7 +183,8 @@ def _write_marks(marks: DataFrame, lake: Lake, name: str) -> None:
 
 def read_product(spark: SparkSession, lake: Lake, product: str, marks: DataFrame) -> DataFrame | None:
     """Current rows of a product: for each day, the run its mark points at (marks are one row per day)."""
-    data = _read_or_none(spark, lake.path(product))
+    schema = PRODUCTS.get(product)
+    data = _read_or_none(spark, lake.path(product), schema and T.StructType([*schema.fields, T.StructField("run", T.StringType())]))
     if data is None or "run" not in marks.columns:
         return None
     return data.join(F.broadcast(marks.select("event_date", "run")), ["event_date", "run"], "left_semi")
@@ -192,15 +197,22 @@ def publish_days(
     lake: Lake,
     cutoff: str | dt.date,
     initial_marks: DataFrame,
+    only_here: bool = False,
 ) -> DataFrame:
     """Rebuild tracks, presence and traffic for every stale day up to the cutoff.
 
+    With ``only_here``, days that were published elsewhere but have no rows in
+    this lake are rebuilt too, so that its products are complete.
+
     Returns one row per rebuilt day with the rows written per product. The
     marks move only after all three products are written; if the cutoff day
     has no validated rows the earlier days are published and the run fails.
     """
     marks = current_marks(spark, lake, "publish_marks", initial_marks)
-    stale = I.stale_days(silver, marks, cutoff).collect()
+    known = marks
+    if only_here:
+        known = marks.where("run is not null") if "run" in marks.columns else marks.limit(0)
+    stale = I.stale_days(silver, known, cutoff).collect()
     run = uuid.uuid4().hex[:12]
     days = [r["event_date"] for r in stale]
     summary = spark.createDataFrame(stale, "event_date date, batch_at timestamp") if stale else None
@@ -215,13 +227,8 @@ def publish_days(
             built[name].write.mode("overwrite").partitionBy("event_date").parquet(
                 lake.path(f"{name}/run={run}")
             )
-            written = spark.read.parquet(lake.path(f"{name}/run={run}")) if _exists(
-                spark, lake.path(f"{name}/run={run}")
-            ) else None
-            counts = (
-                written.groupBy("event_date").agg(F.count(F.lit(1)).alias(f"n_{name}"))
-                if written is not None else spark.createDataFrame([], f"event_date date, n_{name} bigint")
-            )
+            written = spark.read.schema(PRODUCTS[name]).parquet(lake.path(f"{name}/run={run}"))
+            counts = written.groupBy("event_date").agg(F.count(F.lit(1)).alias(f"n_{name}"))
             summary = summary.join(counts, "event_date", "left")
         now = F.current_timestamp()
         new = spark.createDataFrame(stale, "event_date date, last_batch_at timestamp").select(
