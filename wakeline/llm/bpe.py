@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wakeline.session import ship_package
 
-CACHED_PIECES = 600_000  # resolved pieces that a worker remembers before it starts afresh
+CACHED_PIECES = 300_000  # resolved pieces that a worker remembers before it starts afresh
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # as Unicode defines it
 # Letters, decimal digits, other signs and white space as Python's own classes see them.
 COMMON = re.compile(r" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")

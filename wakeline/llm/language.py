@@ -205,7 +205,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate(kinds.values())]
         return pa.StructArray.from_arrays(columns, names=list(kinds))
 
-    return label(text.cast("binary"))
+    # Spark repeats a deterministic function where a filter and a projection both use it.
+    return label.asNondeterministic()(text.cast("binary"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
