@@ -7,10 +7,10 @@ published score is that value minus its 98.5th percentile on the training
 sample (contamination 0.015), so ``score > 0`` marks about 1.5 % of the
 training rows and higher means rarer.
 
-Spark does the heavy parts: per-tree subsampling is a hash selection,
-trees grow in parallel with ``groupBy(tree).applyInPandas``, and scoring is
-an Arrow-batched pandas UDF over whatever rows need scores. The training
-sample itself is capped at 30,000 rows by the recipe.
+All days to be scored go through one plan. A day's training sample is capped
+at 30,000 rows by the recipe, so one task grows that day's forest; different
+days grow in parallel. Scoring pairs each day's rows, in slices, with that
+day's model.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wakeline.operators.incremental import RECIPE
-from wakeline.schemas import struct
+from wakeline.operators.tracks import with_model_inputs
+from wakeline.schemas import ANOMALIES, struct
 
 TRAIN_DAYS = 14
 SAMPLE_CAP = 30_000
@@ -75,6 +76,35 @@ def training_sample(features: DataFrame, day: str | dt.date, cap: int = SAMPLE_C
     )
 
 
+def training_samples(features: DataFrame, days: DataFrame, cap: int = SAMPLE_CAP) -> DataFrame:
+    """The training sample of every day in ``days.scored_day``, as ``training_sample`` picks it.
+
+    Order keys are hashes, so their first two digits cut a day's candidates
+    into 256 even slices. Counting the slices tells how many rows each may
+    still contribute, and no task has to order a whole day's candidates.
+    """
+    reach = F.sequence(F.date_add("event_date", 1), F.date_add("event_date", TRAIN_DAYS))
+    candidates = (
+        features.where("eligible")
+        .select("event_date", "mmsi", "mean_sog", "leg_speed", "speed_gap",
+                sample_order_key().alias("_key"), F.explode(reach).alias("scored_day"))
+        .join(days.select("scored_day"), "scored_day")
+        .withColumn("_slice", F.substring("_key", 1, 2))
+    )
+    so_far = F.sum("_n").over(Window.partitionBy("scored_day").orderBy("_slice"))
+    room = (
+        candidates.groupBy("scored_day", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+        .select("scored_day", "_slice", (F.lit(cap) - so_far + F.col("_n")).alias("_room"))
+        .where("_room > 0")
+    )
+    order = Window.partitionBy("scored_day", "_slice").orderBy("_key", "event_date", "mmsi")
+    return (
+        candidates.join(room, ["scored_day", "_slice"])
+        .withColumn("_at", F.row_number().over(order)).where("_at <= _room")
+        .select("scored_day", "event_date", "mmsi", "mean_sog", "leg_speed", "speed_gap")
+    )
+
+
 def speed_baseline(sample: DataFrame, day: str | dt.date) -> DataFrame:
     """Exact p99 (linear interpolation) of mean SOG in the sample; null below 100 rows."""
     agg = sample.agg(
@@ -94,32 +124,30 @@ def fixed6(v: pd.Series) -> pd.Series:
     return v.map(lambda x: None if pd.isna(x) else "%.6f" % x)
 
 
+def _fingerprinted(grouped, recipe: str) -> DataFrame:
+    """Row count and SHA-256 of the recipe line and the key-sorted sample lines."""
+    line = F.concat_ws(
+        ",", F.date_format("event_date", "yyyy-MM-dd"), F.col("mmsi"),
+        fixed6(F.col("mean_sog")), fixed6(F.col("leg_speed")), fixed6(F.col("speed_gap")),
+    )
+    lines = F.sort_array(F.collect_list(F.struct("event_date", "mmsi", "line")))
+    text = F.concat(F.lit(recipe + "\n"), F.array_join(F.transform(lines, lambda r: r["line"]), "\n"))
+    return grouped(line).agg(F.count(F.lit(1)).alias("n_rows"), F.sha2(text, 256).alias("fingerprint"))
+
+
 def sample_fingerprint(sample: DataFrame, day: str | dt.date, recipe: str = RECIPE) -> DataFrame:
-    """SHA-256 of the recipe line and the key-sorted sample lines at six decimals.
+    """Content hash of one day's sample at six decimals; an empty sample has one too.
 
     The sample is bounded by the recipe's cap, so gathering its lines into
     one ordered list is bounded too.
     """
-    lines = sample.select(
-        "event_date",
-        "mmsi",
-        F.concat_ws(
-            ",",
-            F.date_format("event_date", "yyyy-MM-dd"),
-            F.col("mmsi"),
-            fixed6(F.col("mean_sog")),
-            fixed6(F.col("leg_speed")),
-            fixed6(F.col("speed_gap")),
-        ).alias("line"),
-    )
-    agg = lines.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sort_array(F.collect_list(F.struct("event_date", "mmsi", "line"))).alias("_rows"),
-    )
-    text = F.concat(
-        F.lit(recipe + "\n"), F.array_join(F.transform("_rows", lambda r: r["line"]), "\n")
-    )
-    return agg.select(_day(day).alias("event_date"), "n_rows", F.sha2(text, 256).alias("fingerprint"))
+    found = _fingerprinted(lambda line: sample.withColumn("line", line).groupBy(), recipe)
+    return found.select(_day(day).alias("event_date"), "n_rows", "fingerprint")
+
+
+def sample_fingerprints(samples: DataFrame, recipe: str = RECIPE) -> DataFrame:
+    """The same hash for every ``scored_day`` that has a sample."""
+    return _fingerprinted(lambda line: samples.withColumn("line", line).groupBy("scored_day"), recipe)
 
 
 # --------------------------------------------------------------------------- forest
@@ -134,9 +162,16 @@ def average_path(n: float) -> float:
     return 2.0 * (math.log(n - 1.0) + 0.5772156649) - 2.0 * (n - 1.0) / n
 
 
-NODE_SCHEMA = struct(
-    "tree int, node int, feature int, threshold double, left int, right int, size bigint"
+NODE_FIELDS = {"tree": "int", "node": "int", "feature": "int", "threshold": "double", "left": "int", "right": "int", "size": "bigint"}
+# A fitted forest is one row: what scoring needs besides the nodes, and each node field as an array.
+FOREST = "scored_day date, psi int, offset double, p99 double, " + ", ".join(f"`{n}` array<{t}>" for n, t in NODE_FIELDS.items())
+MODEL_COLUMNS = ["model_version", "fingerprint", "cutoff", "n_rows", "psi", "offset", "p99", *NODE_FIELDS]
+SCORED = (
+    "event_date date, mmsi string, n_positions bigint, mean_sog double, leg_speed double, speed_gap double, "
+    "score double, model_version string"
 )
+# Slices of a scored day's rows; each gets a copy of the day's model (under 2 MB).
+SCORE_SLICES = 4
 
 
 def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
@@ -166,92 +201,97 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[
     return [tuple(n) for n in nodes]
 
 
-def _fit_group(pdf: pd.DataFrame, seed: int) -> pd.DataFrame:
-    tree, psi = int(pdf["tree"].iloc[0]), len(pdf)
-    pdf = pdf.sort_values(["event_date", "mmsi"])
-    x = pdf[FEATURES].to_numpy(dtype=float)
-    rng = np.random.default_rng([seed, tree])
-    max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    rows = _grow_tree(x, rng, max_depth)
-    out = pd.DataFrame(rows, columns=["node", "feature", "threshold", "left", "right", "size"])
-    out.insert(0, "tree", tree)
-    return out
+def isolation_scores(x: np.ndarray, nodes: pd.DataFrame, psi: int) -> np.ndarray:
+    """Isolation score in (0, 1] of each row of ``x``; NaN where an input is missing."""
+    total = np.zeros(len(x))
+    rows = np.arange(len(x))
+    trees = 0
+    for _, tree in nodes.groupby("tree"):
+        feature, threshold, left, right = (tree[c].to_numpy() for c in ("feature", "threshold", "left", "right"))
+        rest = np.array([average_path(n) for n in tree["size"]])
+        at = np.zeros(len(x), dtype=np.int64)
+        inner = rows[feature[at] >= 0]
+        while inner.size:
+            here = at[inner]
+            at[inner] = np.where(x[inner, feature[here]] < threshold[here], left[here], right[here])
+            total[inner] += 1
+            inner = inner[feature[at[inner]] >= 0]
+        total += rest[at]
+        trees += 1
+    longest = average_path(psi)
+    score = np.power(2.0, -(total / trees) / longest) if longest > 0 else np.full(len(x), 0.5)
+    return np.where(np.isnan(x).any(axis=1), np.nan, score)
+
+
+def fit_isolation_forests(inputs: DataFrame, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
+    """One forest per ``scored_day``, grown on that day's complete model inputs.
+
+    Each tree takes psi = min(256, n) different rows. ``offset`` is the 98.5th
+    percentile of the training scores and ``p99`` the plain speed rule.
+    """
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["event_date", "mmsi"])
+        x = rows[FEATURES].to_numpy(dtype=float)
+        psi = min(MAX_SUBSAMPLE, len(x))
+        depth = math.ceil(math.log2(max(psi, 2)))
+        nodes = []
+        for tree in range(n_trees):
+            rng = np.random.default_rng([seed, tree])
+            picked = x[rng.choice(len(x), psi, replace=False)]
+            nodes += [(tree, *node) for node in _grow_tree(picked, rng, depth)]
+        nodes = pd.DataFrame(nodes, columns=list(NODE_FIELDS))
+        offset = np.percentile(isolation_scores(x, nodes, psi), 100 * (1 - CONTAMINATION))
+        return pd.DataFrame([{
+            "scored_day": rows["scored_day"].iloc[0], "psi": psi, "offset": offset,
+            "p99": np.percentile(rows["mean_sog"], 99), **{c: nodes[c].to_numpy() for c in NODE_FIELDS},
+        }])
+
+    complete = inputs.where("complete").select("scored_day", "event_date", "mmsi", "mean_sog", *FEATURES)
+    return complete.groupBy("scored_day").applyInPandas(fit, FOREST)
+
+
+def fitted_models(samples: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """A registry row per fingerprint with enough rows, trained on the first day that has it."""
+    first = fingerprints.where(F.col("n_rows") >= MIN_TRAINING_ROWS).groupBy("fingerprint").agg(
+        F.min("scored_day").alias("scored_day"), F.first("n_rows").alias("n_rows")
+    )
+    chosen = samples.join(first.select("scored_day"), "scored_day", "left_semi")
+    return (
+        fit_isolation_forests(with_model_inputs(chosen)).join(first, "scored_day")
+        .withColumn("model_version", F.concat(F.lit("if-"), F.substring("fingerprint", 1, 16)))
+        .withColumnRenamed("scored_day", "cutoff").select(*MODEL_COLUMNS)
+    )
+
+
+def forest_nodes(models: DataFrame) -> DataFrame:
+    """One row per node of each model."""
+    return models.select("model_version", F.inline(F.arrays_zip(*[F.col(c) for c in NODE_FIELDS])))
 
 
-def fit_isolation_forest(
-    inputs: DataFrame, n_trees: int = N_TREES, seed: int = SEED
-) -> tuple[DataFrame, int]:
-    """Grow the forest on complete model inputs; returns (node table, psi).
+def score_vessel_days(features: DataFrame, days: DataFrame, models: DataFrame) -> DataFrame:
+    """Scores, status and alerts for all vessel-days of ``days.scored_day``.
 
-    Each tree takes exactly the psi rows with the smallest hash of (seed, tree, key).
-    The training sample is bounded by its recipe, so all its rows are ranked for every tree.
+    ``models`` holds a ``scored_day`` with the model to use; days without one
+    have no history. A score is the isolation score minus the model's offset.
     """
-    complete = inputs.where(F.col("complete")).select("event_date", "mmsi", *FEATURES)
-    n = complete.count()
-    psi = min(MAX_SUBSAMPLE, n)
-    if psi == 0:
-        raise ValueError("no complete training rows")
-    picked = complete.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")).withColumn(
-        "_h", F.xxhash64(F.lit(seed), "tree", "event_date", "mmsi")
-    )
-    order = Window.partitionBy("tree").orderBy("_h", "event_date", "mmsi")
-    picked = picked.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= psi)
-    nodes = picked.groupBy("tree").applyInPandas(lambda pdf: _fit_group(pdf, seed), NODE_SCHEMA)
-    return nodes, psi
-
-
-def _score_factory(nodes_pdf: pd.DataFrame, psi: int):
-    """Vectorised scorer over Arrow batches; the node table is small and bounded by the recipe."""
-    trees = []
-    for _, g in nodes_pdf.sort_values(["tree", "node"]).groupby("tree"):
-        trees.append(
-            (
-                g["feature"].to_numpy(),
-                g["threshold"].to_numpy(),
-                g["left"].to_numpy(),
-                g["right"].to_numpy(),
-                np.array([average_path(s) for s in g["size"].to_numpy()]),
-            )
-        )
-    c_psi = average_path(psi)
-
-    def score(a: pd.Series, b: pd.Series, c: pd.Series) -> pd.Series:
-        x = np.column_stack([a.to_numpy(float), b.to_numpy(float), c.to_numpy(float)])
-        ok = ~np.isnan(x).any(axis=1)
-        total = np.zeros(len(x))
-        rows = np.arange(len(x))
-        for feat, thr, left, right, leaf_c in trees:
-            node = np.zeros(len(x), dtype=np.int64)
-            depth = np.zeros(len(x))
-            active = feat[node] >= 0
-            while active.any():
-                r = rows[active]
-                nd = node[r]
-                go_left = x[r, feat[nd]] < thr[nd]
-                node[r] = np.where(go_left, left[nd], right[nd])
-                depth[r] += 1
-                active = feat[node] >= 0
-            total += depth + leaf_c[node]
-        s = np.power(2.0, -(total / len(trees)) / c_psi) if c_psi > 0 else np.full(len(x), 0.5)
-        return pd.Series(np.where(ok, s, np.nan))
-
-    return score
-
-
-def raw_scores(inputs: DataFrame, nodes: DataFrame, psi: int) -> DataFrame:
-    """Isolation score s in (0, 1] for complete rows, null otherwise."""
-    nodes_pdf = nodes.toPandas()
-    scorer = F.pandas_udf(_score_factory(nodes_pdf, psi), T.DoubleType())
-    s = scorer(F.col("x_sog"), F.col("x_leg"), F.col("x_gap"))
-    return inputs.withColumn("_s", F.when(F.col("complete"), s))
-
-
-def score_offset(train_scored: DataFrame) -> float:
-    """The 98.5th percentile of training scores; published scores are s minus this."""
-    row = train_scored.agg(
-        F.percentile(F.col("_s"), F.lit(1.0 - CONTAMINATION)).alias("p")
-    ).first()
-    return float(row["p"])
+    today = with_model_inputs(
+        features.join(days.select(F.col("scored_day").alias("event_date")), "event_date", "left_semi")
+    ).withColumn("_slice", F.pmod(F.xxhash64("mmsi"), F.lit(SCORE_SLICES)).cast("int"))
+    copies = models.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SCORE_SLICES - 1))))
+    names = struct(SCORED).fieldNames()
+
+    def score(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.assign(score=np.nan, model_version=None)
+        if len(model) and len(rows):
+            m = model.iloc[0]
+            nodes = pd.DataFrame({c: m[c] for c in NODE_FIELDS})
+            rows["score"] = isolation_scores(rows[FEATURES].to_numpy(dtype=float), nodes, m["psi"]) - m["offset"]
+            rows["model_version"] = m["model_version"]
+        return rows[names]
+
+    scored = today.groupBy("event_date", "_slice").cogroup(copies.groupBy("scored_day", "_slice")).applyInPandas(score, SCORED)
+    return label_status(scored, F.col("model_version").isNotNull()).select(*ANOMALIES.fieldNames())
 
 
 def label_status(scored: DataFrame, has_model) -> DataFrame:

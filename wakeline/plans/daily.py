@@ -10,10 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.operators import tracks as TR
 from wakeline.plans.refine import validated_positions
 from wakeline.plans.spatial import port_zones
 from wakeline.plans.tracks import CUTOFF_DAY
-from wakeline.session import fresh_dir
+from wakeline.session import fresh_dir, written
 from wakeline.sources.tables import read_table
 from wakeline.streaming import pipeline as PL
 
@@ -22,7 +23,7 @@ def _publish(spark: SparkSession, data_dir: str, cutoff) -> tuple[DataFrame, PL.
     lake = PL.Lake(fresh_dir(spark, "lake"))
     marks = read_table(spark, data_dir, "publish_marks")
     summary = PL.publish_days(
-        spark, validated_positions(spark, data_dir), port_zones(spark, data_dir), lake, cutoff, marks
+        spark, written(validated_positions(spark, data_dir), "validated"), port_zones(spark, data_dir), lake, cutoff, marks
     )
     return summary, lake
 
@@ -43,7 +44,8 @@ def publish_marks_update(
 def _rescore(spark: SparkSession, data_dir: str, cutoff) -> PL.Lake:
     lake = PL.Lake(fresh_dir(spark, "lake"))
     marks = read_table(spark, data_dir, "score_marks")
-    PL.rescore_days(spark, validated_positions(spark, data_dir), lake, cutoff, marks)
+    silver = written(validated_positions(spark, data_dir), "validated")
+    PL.rescore_days(spark, silver, TR.daily_tracks(silver), lake, cutoff, marks)
     return lake
 
 
@@ -61,5 +63,3 @@ def score_marks_update(
     return PL.current_marks(spark, lake, "score_marks", None).select(
         "event_date", "revision", "published_at"
     )
-
-

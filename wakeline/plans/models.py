@@ -8,25 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators import anomaly as A
-from wakeline.operators import tracks as TR
-from wakeline.plans.scoring import SCORED_DAY
+from wakeline.plans.scoring import SCORED_DAY, day_model
 from wakeline.plans.tracks import speed_features
-from wakeline.session import ship_package
+from wakeline.session import ship_package, written
 
 
 def isolation_forest_fit(
     spark: SparkSession, data_dir: str, day: str | dt.date = SCORED_DAY
 ) -> DataFrame:
-    """The forest grown on a day's training sample, as a node table tagged with its version."""
-    ship_package(spark)
-    features = speed_features(spark, data_dir)
-    sample = A.training_sample(features, day)
-    fp = A.sample_fingerprint(sample, day).first()
-    if int(fp["n_rows"]) < A.MIN_TRAINING_ROWS:
-        return spark.createDataFrame([], "model_version string, " + A.NODE_SCHEMA.simpleString()[7:-1])
-    nodes, _psi = A.fit_isolation_forest(TR.with_model_inputs(sample))
-    version = f"if-{fp['fingerprint'][:16]}"
-    return nodes.select(F.lit(version).alias("model_version"), "*")
+    """The forest grown on a day's training sample: stored as a model, returned as its nodes."""
+    features = written(speed_features(spark, data_dir), "features")
+    return A.forest_nodes(written(day_model(features, day), "model"))
 
 
 def model_versions(spark: SparkSession, data_dir: str, days: list[str]) -> DataFrame:
@@ -37,13 +29,13 @@ def model_versions(spark: SparkSession, data_dir: str, days: list[str]) -> DataF
     backfill of an older day never moves it backwards.
     """
     ship_package(spark)
-    features = speed_features(spark, data_dir).cache()
-    rows = []
-    for d in days:
-        fp = A.sample_fingerprint(A.training_sample(features, d), d).first()
-        rows.append((dt.date.fromisoformat(str(d)), fp["fingerprint"], int(fp["n_rows"])))
-    features.unpersist()
-    reg = spark.createDataFrame(rows, "event_date date, fingerprint string, n_rows bigint")
+    scored = spark.createDataFrame([(dt.date.fromisoformat(str(d)),) for d in days], "scored_day date")
+    samples = A.training_samples(written(speed_features(spark, data_dir), "features"), scored)
+    nothing = F.sha2(F.lit(A.RECIPE + "\n"), 256)
+    reg = scored.join(A.sample_fingerprints(samples), "scored_day", "left").select(
+        F.col("scored_day").alias("event_date"), F.coalesce("fingerprint", nothing).alias("fingerprint"),
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+    )
     first_use = Window.partitionBy("fingerprint").orderBy("event_date")
     reg = reg.withColumn(
         "model_version",

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import anomaly as A
-from wakeline.operators import tracks as TR
 from wakeline.plans.tracks import speed_features
-from wakeline.session import ship_package
+from wakeline.session import ship_package, written
 
 # Default scored day of the scoring jobs.
 SCORED_DAY = "2024-03-20"
@@ -35,52 +34,34 @@ def scoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.scoring_coverage(speed_features(spark, data_dir))
 
 
-def score_features(features: DataFrame, day: str | dt.date) -> tuple[DataFrame, dict]:
-    """Score one day's vessel-days with a forest grown on its own 14-day sample.
-
-    Returns the scored rows and a model record (None fields without a model).
-    """
-    ship_package(features.sparkSession)
-    sample = A.training_sample(features, day).cache()
-    try:
-        fp = A.sample_fingerprint(sample, day).first()
-        n = int(fp["n_rows"])
-        today = features.where(F.col("event_date") == F.lit(day).cast("date"))
-        scored = TR.with_model_inputs(today)
-        model = {"version": None, "fingerprint": fp["fingerprint"], "n_rows": n, "offset": None,
-                 "psi": None}
-        if n >= A.MIN_TRAINING_ROWS:
-            train_inputs = TR.with_model_inputs(sample)
-            nodes, psi = A.fit_isolation_forest(train_inputs)
-            nodes = nodes.cache()
-            offset = A.score_offset(A.raw_scores(train_inputs, nodes, psi))
-            model.update(version=f"if-{fp['fingerprint'][:16]}", offset=offset, psi=psi)
-            scored = A.raw_scores(scored, nodes, psi).withColumn(
-                "score", F.col("_s") - F.lit(offset)
-            )
-        else:
-            scored = scored.withColumn("score", F.lit(None).cast("double"))
-        labelled = A.label_status(scored, F.lit(model["version"] is not None))
-        out = labelled.select(
-            "event_date", "mmsi", "n_positions", "mean_sog", "leg_speed", "speed_gap",
-            "score", "is_anomaly", "status",
-            F.lit(model["version"]).cast("string").alias("model_version"),
-        )
-        return out, model
-    finally:
-        sample.unpersist()
+def day_model(features: DataFrame, day: str | dt.date) -> DataFrame:
+    """The model for one scored day as a registry row; empty without enough history."""
+    spark = features.sparkSession
+    ship_package(spark)
+    samples = A.training_samples(features, one_day(spark, day))
+    return A.fitted_models(samples, A.sample_fingerprints(samples))
+
+
+def one_day(spark: SparkSession, day: str | dt.date) -> DataFrame:
+    return spark.range(1).select(F.lit(day).cast("date").alias("scored_day"))
+
+
+def score_day(features: DataFrame, day: str | dt.date) -> DataFrame:
+    """Score one day's vessel-days with a forest grown on its own 14-day sample."""
+    features = written(features, "features")
+    model = day_model(features, day).withColumn("scored_day", F.lit(day).cast("date"))
+    return A.score_vessel_days(features, one_day(features.sparkSession, day), model)
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str, day: str | dt.date = SCORED_DAY) -> DataFrame:
-    out, _ = score_features(speed_features(spark, data_dir), day)
-    return out
+    return score_day(speed_features(spark, data_dir), day)
 
 
 def detector_evaluation(
     spark: SparkSession, data_dir: str, day: str | dt.date = SCORED_DAY
 ) -> DataFrame:
-    features = speed_features(spark, data_dir)
-    scores, _ = score_features(features, day)
+    features = written(speed_features(spark, data_dir), "features")
+    scores = score_day(features, day)
     base = A.speed_baseline(A.training_sample(features, day), day)
     return A.detector_evaluation(scores, base.select("p99").scalar(), day)
 

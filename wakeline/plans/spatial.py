@@ -13,7 +13,7 @@ from wakeline.operators import spatial as S
 from wakeline.operators import tracks as TR
 from wakeline.plans.profiling import _raw
 from wakeline.plans.refine import validated_positions
-from wakeline.plans.scoring import score_features
+from wakeline.plans.scoring import score_day
 from wakeline.session import use_utc
 from wakeline.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def day_kpis(spark: SparkSession, data_dir: str, day: str | dt.date = DASHBOARD_
     tracks = TR.daily_tracks(day_silver)
     traffic = S.cell_hour_traffic(day_silver)
     features = TR.speed_features(TR.daily_tracks(silver))
-    scores, _ = score_features(features, day)
+    scores = score_day(features, day)
     return RP.day_kpis(spark, traffic, tracks, scores, day)
 
 

@@ -25,11 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wakeline.operators import anomaly as A
 from wakeline.operators import incremental as I
 from wakeline.operators import refine as R
 from wakeline.operators import spatial as S
 from wakeline.operators import tracks as TR
-from wakeline.schemas import PRESENCE, RAW, RAW_COLUMNS, SILVER, SILVER_COLUMNS, TRACKS, TRAFFIC
+from wakeline.schemas import (
+    ANOMALIES, PRESENCE, PUBLISH_MARKS, QUARANTINE, RAW, RAW_COLUMNS, SCORE_MARKS, SILVER, SILVER_COLUMNS, TRACKS, TRAFFIC,
+)
+from wakeline.session import ship_package, written
 
 SILVER_TABLE = T.StructType([*SILVER.fields, T.StructField("batch_id", T.IntegerType())])
 
@@ -69,7 +73,7 @@ def ingest_landing(spark: SparkSession, landing: str, lake: Lake, fmt: str = "pa
     the ingest time added; Parquet landing files carry them already.
     """
     before = _raw_count(spark, lake)
-    reader = spark.readStream.option("maxFilesPerTrigger", 1)
+    reader = spark.readStream
     if fmt == "csv":
         from wakeline.schemas import REPORTS
 
@@ -164,6 +168,7 @@ def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # --------------------------------------------------------------------------- daily products
 
+FOLDERS = {"quarantined": "quarantine"}
 PRODUCTS = {"tracks": TRACKS, "presence": PRESENCE, "traffic": TRAFFIC}
 
 
@@ -183,13 +188,18 @@ def _write_marks(marks: DataFrame, lake: Lake, name: str) -> None:
 
 def read_product(spark: SparkSession, lake: Lake, product: str, marks: DataFrame) -> DataFrame | None:
     """Current rows of a product: for each day, the run its mark points at (marks are one row per day)."""
-    schema = PRODUCTS.get(product)
-    data = _read_or_none(spark, lake.path(product), schema and T.StructType([*schema.fields, T.StructField("run", T.StringType())]))
+    schema = {**PRODUCTS, "anomalies": ANOMALIES}[product]
+    data = _read_or_none(spark, lake.path(product), T.StructType([*schema.fields, T.StructField("run", T.StringType())]))
     if data is None or "run" not in marks.columns:
         return None
     return data.join(F.broadcast(marks.select("event_date", "run")), ["event_date", "run"], "left_semi")
 
 
+def _own(marks: DataFrame) -> DataFrame:
+    """Marks of days whose products this lake holds."""
+    return marks.where("run is not null") if "run" in marks.columns else marks.limit(0)
+
+
 def publish_days(
     spark: SparkSession,
     silver: DataFrame,
@@ -209,9 +219,7 @@ def publish_days(
     has no validated rows the earlier days are published and the run fails.
     """
     marks = current_marks(spark, lake, "publish_marks", initial_marks)
-    known = marks
-    if only_here:
-        known = marks.where("run is not null") if "run" in marks.columns else marks.limit(0)
+    known = _own(marks) if only_here else marks
     stale = I.stale_days(silver, known, cutoff).collect()
     run = uuid.uuid4().hex[:12]
     days = [r["event_date"] for r in stale]
@@ -245,37 +253,56 @@ def publish_days(
     )
 
 
+def models_for(spark: SparkSession, features: DataFrame, days: DataFrame, lake: Lake, run: str) -> DataFrame:
+    """The model of every scored day with enough history; only samples never seen before are trained on.
+
+    The registry holds one row per sample fingerprint. Its ``cutoff`` is the
+    first day scored with the model, see ``current_model``.
+    """
+    samples = A.training_samples(features, days)
+    prints = written(A.sample_fingerprints(samples).where(F.col("n_rows") >= A.MIN_TRAINING_ROWS), "fingerprints")
+    stored = _read_or_none(spark, lake.path("models"))
+    new = prints if stored is None else prints.join(stored.select("fingerprint"), "fingerprint", "left_anti")
+    if stored is None or not new.isEmpty():
+        A.fitted_models(samples, new).write.mode("overwrite").parquet(lake.path(f"models/run={run}"))
+    models = spark.read.parquet(lake.path("models")).drop("run", "n_rows")
+    return prints.select("scored_day", "fingerprint").join(models, "fingerprint")
+
+
+def current_model(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The registered model with the latest cutoff; rescoring an older day never replaces it."""
+    models = spark.read.parquet(lake.path("models"))
+    return models.orderBy(F.col("cutoff").desc(), F.col("model_version")).limit(1)
+
+
 def rescore_days(
     spark: SparkSession,
     silver: DataFrame,
+    tracks: DataFrame,
     lake: Lake,
     cutoff: str | dt.date,
     initial_marks: DataFrame,
+    only_here: bool = False,
 ) -> list[dt.date]:
-    """Score every day whose 15-day window revision changed; marks move after each day's rows.
+    """Score every day whose 15-day window revision changed, all in one plan; then move the marks.
 
     A late row for day e changes the revisions of e .. e + 14, so exactly
-    those days are reopened. Each day gets its own forest trained on its
-    previous fourteen days. Fails if the cutoff day has no score mark after
-    the run.
+    those days are reopened. Each day has its own model, trained on the tracks
+    of its previous fourteen days. ``only_here`` is that of ``publish_days``.
+    Fails if the cutoff day has no score mark after the run.
     """
-    from wakeline.plans.scoring import score_features
-
+    ship_package(spark)
     marks = current_marks(spark, lake, "score_marks", initial_marks)
-    revisions = I.window_revisions(silver, cutoff)
-    pending = I.pending_score_days(revisions, marks).orderBy("event_date").collect()
+    known = _own(marks) if only_here else marks
+    pending = I.pending_score_days(I.window_revisions(silver, cutoff), known).orderBy("event_date").collect()
     if pending:
-        features = TR.speed_features(TR.daily_tracks(silver)).persist()
         run = uuid.uuid4().hex[:12]
-        try:
-            for row in pending:
-                scores, _model = score_features(features, row["event_date"])
-                scores.write.mode("append").partitionBy("event_date").parquet(
-                    lake.path(f"anomalies/run={run}")
-                )
-        finally:
-            features.unpersist()
-        new = spark.createDataFrame(pending, "event_date date, revision string").select(
+        new = spark.createDataFrame(pending, "event_date date, revision string")
+        days = new.select(F.col("event_date").alias("scored_day"))
+        features = written(TR.speed_features(tracks), "features")
+        scores = A.score_vessel_days(features, days, models_for(spark, features, days, lake, run))
+        scores.write.mode("overwrite").partitionBy("event_date").parquet(lake.path(f"anomalies/run={run}"))
+        new = new.select(
             "event_date", "revision", F.current_timestamp().alias("published_at"), F.lit(run).alias("run")
         )
         base = marks if "run" in marks.columns else marks.withColumn("run", F.lit(None).cast("string"))
@@ -285,3 +312,55 @@ def rescore_days(
     if after.where(F.col("event_date") == F.lit(cut)).isEmpty():
         raise RuntimeError(f"the day {cut} has no score mark")
     return [r["event_date"] for r in pending]
+
+
+def run_day(
+    spark: SparkSession,
+    landing: str,
+    zones: DataFrame,
+    lake: Lake,
+    day: str | dt.date,
+    publish_marks: DataFrame | None = None,
+    score_marks: DataFrame | None = None,
+) -> dict[str, int]:
+    """The daily job on a new or existing lake: ingest, refine, publish, rescore.
+
+    Run it once at a time. A rerun for the same day resumes a run that
+    stopped midway, as every step only takes up what has no record yet. The
+    marks given are those of an earlier deployment; the lake's own replace
+    them after its first run. Returns what the run changed.
+    """
+    before = _sizes(spark, lake)
+    ingest_landing(spark, landing, lake)
+    refine_raw(spark, lake)
+    after = _sizes(spark, lake)
+    silver = read_silver(spark, lake)
+    if publish_marks is None:
+        publish_marks = spark.createDataFrame([], PUBLISH_MARKS)
+    if score_marks is None:
+        score_marks = spark.createDataFrame([], SCORE_MARKS)
+    published = publish_days(spark, silver, zones, lake, day, publish_marks, only_here=True).count()
+    tracks = read_product(spark, lake, "tracks", current_marks(spark, lake, "publish_marks", None))
+    scored = rescore_days(spark, silver, tracks, lake, day, score_marks, only_here=True)
+    return {
+        **{f"n_{name}": after[name] - before[name] for name in after},
+        "days_published": published, "days_scored": len(scored),
+    }
+
+
+def _sizes(spark: SparkSession, lake: Lake) -> dict[str, int]:
+    tables = {"raw": RAW, "quarantined": QUARANTINE, "silver": SILVER_TABLE}
+    found = {name: _read_or_none(spark, lake.path(FOLDERS.get(name, name)), schema) for name, schema in tables.items()}
+    return {name: 0 if table is None else table.count() for name, table in found.items()}
+
+
+def table_sizes(spark: SparkSession, lake: Lake, day: str | dt.date) -> dict[str, int]:
+    """Rows of every table of the lake; of the daily products, those up to ``day``."""
+    rows = _sizes(spark, lake)
+    counts = {"bronze": rows["raw"], "quarantine": rows["quarantined"], "silver": rows["silver"]}
+    published = current_marks(spark, lake, "publish_marks", None)
+    scored = current_marks(spark, lake, "score_marks", None)
+    for name, marks in [*((p, published) for p in PRODUCTS), ("anomalies", scored)]:
+        rows = read_product(spark, lake, name, marks)
+        counts[name] = rows.where(F.col("event_date") <= F.lit(day).cast("date")).count()
+    return counts
