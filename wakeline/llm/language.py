@@ -108,10 +108,17 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 1000) -> LanguageMod
     """
     ship_package(docs.sparkSession)
     known = docs.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # Slices of the hash keep its order; their counts tell which of them the smallest hashes lie in.
+    places = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).withColumn("slice", F.shiftright("hash", 52))
+    so_far = F.sum("n").over(Window.partitionBy("lang").orderBy("slice"))
+    room = (
+        places.groupBy("lang", "slice").agg(F.count(F.lit(1)).alias("n"))
+        .select("lang", "slice", (F.lit(rows_per_language) - so_far + F.col("n")).alias("room")).where("room > 0")
+    )
+    order = Window.partitionBy("lang", "slice").orderBy("hash", "doc_id")
     picked = (
-        known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= rows_per_language).select("doc_id").distinct()
+        places.join(room, ["lang", "slice"]).withColumn("place", F.row_number().over(order))
+        .where("place <= room").select("doc_id").distinct()
     )
     counts = (
         known.select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
