@@ -14,7 +14,7 @@ from wakeline.operators import tracks as TR
 from wakeline.plans.profiling import _raw
 from wakeline.plans.refine import validated_positions
 from wakeline.plans.scoring import score_day
-from wakeline.session import use_utc
+from wakeline.session import use_utc, written
 from wakeline.sources.tables import read_table
 
 # Default day of the dashboard jobs.
@@ -33,12 +33,17 @@ def top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.top_cells(position_cells(spark, data_dir))
 
 
-def port_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def ports(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.load_ports(read_table(use_utc(spark), data_dir, "world_ports"))
 
 
+def port_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The port table, written to the shared folder and read back."""
+    return written(ports(spark, data_dir), "ports")
+
+
 def hot_cells_with_ports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.hot_cells_with_ports(top_cells(spark, data_dir), port_load(spark, data_dir))
+    return S.hot_cells_with_ports(top_cells(spark, data_dir), ports(spark, data_dir))
 
 
 def one_day_visitor_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def one_day_visitor_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def port_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.port_zones(port_load(spark, data_dir))
+    return S.port_zones(ports(spark, data_dir))
 
 
 def port_presence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wakeline.schemas import CSV_HEADER, REPORT_FIELDS, struct
 from wakeline.session import ship_package
@@ -117,20 +118,72 @@ def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield from _rows_of(p, bytes(c))
 
 
+def rejected_archives(archives: DataFrame) -> DataFrame:
+    """Archives that give no rows, with the cause; an empty CSV member is one too."""
+    causes = audit_archives(archives).select(
+        "path", F.when(~F.col("valid"), F.col("cause")).when(F.col("declared_bytes") == 0, "empty_csv").alias("cause")
+    )
+    return archives.select("path", "modification_time", "length").join(causes.where("cause is not null"), "path")
+
+
+def _member_fields(archives: DataFrame) -> DataFrame:
+    ship_package(archives.sparkSession)
+    return archives.select("path", "content").mapInPandas(_unpack_batches, _TEXT_SCHEMA)
+
+
+def _typed(name: str, dtype: T.DataType) -> Column:
+    """The field's value; null where it is empty or isn't written as its type."""
+    text = F.trim(name)
+    if name == "base_date_time":
+        return F.try_to_timestamp(F.when(text != "", text), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    if dtype == T.StringType():
+        return F.when(text != "", F.col(name))
+    if dtype == T.DoubleType():  # a cast alone would take 12.5f
+        text = F.when(~F.lower(text).rlike("[0-9.][df]$"), text)
+    return text.try_cast(dtype)
+
+
+def typed_reports(fields: DataFrame) -> DataFrame:
+    return fields.select(*[_typed(n, t).alias(n) for n, t, _ in REPORT_FIELDS], "source_file")
+
+
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """Typed position rows from the CSV member of each valid, non-empty archive.
 
     Fields that are empty or do not parse to their type become null; the row stays.
     """
-    ship_package(archives.sparkSession)
-    text = archives.select("path", "content").mapInPandas(_unpack_batches, _TEXT_SCHEMA)
+    return typed_reports(_member_fields(archives))
+
+
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def land_members(archives: DataFrame, landing: str) -> None:
+    """Write the CSV members of all valid archives to a landing folder, each line with its archive's path."""
+    _member_fields(archives).write.options(**_CSV, maxRecordsPerFile=1_000_000).csv(landing)
+
+
+def read_landed(spark: SparkSession, landing: str) -> DataFrame:
+    """The landed lines of all days in one batch, as text; ``typed_reports`` types them."""
+    return spark.read.schema(_TEXT_SCHEMA).options(**_CSV, multiLine=True).csv(landing)
 
-    def typed(name, dtype):
-        c = F.when(F.trim(F.col(name)) != "", F.col(name))
-        if name == "base_date_time":
-            return F.try_to_timestamp(F.trim(c), F.lit("yyyy-MM-dd'T'HH:mm:ss")).alias(name)
-        if dtype.simpleString() == "string":
-            return c.alias(name)
-        return F.trim(c).try_cast(dtype).alias(name)
 
-    return text.select(*[typed(n, t) for n, t, _ in REPORT_FIELDS], "source_file")
+def parse_losses(fields: DataFrame) -> DataFrame:
+    """Per typed column: filled fields, those that no value of the type can be read from, files with any, an example."""
+    typed = {n: t for n, t, _ in REPORT_FIELDS if t != T.StringType()}
+    per_file, total = [], []
+    for name, dtype in typed.items():
+        filled = F.col(name) != ""
+        lost = filled & _typed(name, dtype).isNull()
+        per_file += [
+            F.count_if(filled).alias(f"{name}_filled"), F.count_if(lost).alias(f"{name}_lost"),
+            F.min(F.when(lost, F.col(name))).alias(f"{name}_example"),
+        ]
+        total.append(F.struct(
+            F.lit(name).alias("column_name"),
+            F.coalesce(F.sum(f"{name}_filled"), F.lit(0)).alias("n_filled"),
+            F.coalesce(F.sum(f"{name}_lost"), F.lit(0)).alias("n_lost"),
+            F.count_if(F.col(f"{name}_lost") > 0).alias("n_files"),
+            F.min(f"{name}_example").alias("example"),
+        ).alias(name))
+    return fields.groupBy("source_file").agg(*per_file).agg(*total).select(F.inline(F.array(*typed)))
