@@ -531,7 +531,8 @@ def _cell_udf(res: int):
         # nullable int64 built directly: ids exceed 2**53, so they must never pass through float
         return pd.Series(pd.arrays.IntegerArray(ids, ids < 0))
 
-    return cell_id
+    # else Spark computes the cells again for every filter on them
+    return cell_id.asNondeterministic()
 
 
 def cell_label(cell_id: Column) -> Column:

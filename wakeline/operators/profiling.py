@@ -185,19 +185,40 @@ def duplicate_summary(pos: DataFrame) -> DataFrame:
     )
 
 
+INSTANT = ["mmsi", "base_date_time"]
+
+
+def _positions_differ() -> Column:
+    """Whether a group has several (lat, lon): a null part is a value, and NaN equals NaN."""
+    pair = F.struct("lat", "lon")
+    return ~F.min(pair).eqNullSafe(F.max(pair))
+
+
 def flag_position_conflicts(pos: DataFrame) -> DataFrame:
     """has_conflict for every row of an (mmsi, time) with two or more distinct (lat, lon).
 
-    Distinctness is decided by comparing the smallest and largest pair of the
-    group, which treats a null part as a value and NaN as equal to NaN.
+    Conflicting keys are found by aggregation and joined back, so that the many
+    rows of a vessel without a time never meet in one task.
     """
-    w = Window.partitionBy("mmsi", "base_date_time")
-    pair = F.struct("lat", "lon")
-    return pos.withColumn("has_conflict", ~F.min(pair).over(w).eqNullSafe(F.max(pair).over(w)))
+    found = pos.groupBy(*[F.col(c).alias(f"_{c}") for c in INSTANT]).agg(_positions_differ().alias("has_conflict"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in INSTANT]
+    joined = pos.join(found.where("has_conflict"), same, "left")
+    return joined.withColumn("has_conflict", F.coalesce("has_conflict", F.lit(False))).drop(*[f"_{c}" for c in INSTANT])
+
+
+def _counts_by(pos: DataFrame, keys: list[str], checks: dict[str, Column], **aggregates: Column) -> DataFrame:
+    """Per key: its rows ``_n``, the rows that meet each check, and further aggregates."""
+    counts = [F.count_if(F.coalesce(c, F.lit(False))).alias(name) for name, c in checks.items()]
+    return pos.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *counts, *[c.alias(n) for n, c in aggregates.items()])
+
+
+def _total(name: str, when: Column | None = None) -> Column:
+    value = F.col(name) if when is None else F.when(when, F.col(name))
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
 def profiling_rule_flags(df: DataFrame) -> dict[str, Column]:
-    """The ten overlapping profiling rules; a null value breaks none of them."""
+    """The overlapping profiling rules on one report; a null value breaks none of them."""
     lat, lon, sog = F.col("lat"), F.col("lon"), F.col("sog")
     heading, mmsi = F.col("heading"), F.col("mmsi")
     return {
@@ -210,41 +231,39 @@ def profiling_rule_flags(df: DataFrame) -> dict[str, Column]:
         "heading_511": heading == 511,
         "heading_bad": (F.isnan(heading) | (heading < 0) | (heading > 359)) & (heading != 511),
         "dimension_bad": (F.col("length") <= 0) | (F.col("width") <= 0),
-        "duplicate_row": F.col("is_duplicate"),
     }
 
 
 def quality_diagnostics(pos: DataFrame) -> DataFrame:
-    flagged = flag_duplicates(pos)
-    rules = profiling_rule_flags(flagged)
-    wide = flagged.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()],
-    )
-    pairs = [(name, None) for name in rules]
+    """Reports that break each rule, and exact repeats, which the keys of one aggregation show."""
+    rules = profiling_rule_flags(pos)
+    wide = _counts_by(pos, REPEAT_KEYS, rules).agg(
+        _total("_n").alias("_all"), *[_total(name).alias(name) for name in rules],
+        _total("_n", F.col("_n") > 1).alias("duplicate_row"),
+    ).withColumnRenamed("_all", "_n")
+    pairs = [(name, None) for name in [*rules, "duplicate_row"]]
     return wide.select(_stack(pairs, "rule", "n_rows"), "_n").select(
         "rule", "n_rows", _pct(F.col("n_rows"), F.col("_n")).alias("pct")
     )
 
 
 def anomaly_census(pos: DataFrame) -> DataFrame:
-    flagged = flag_position_conflicts(pos)
     vt = F.col("vessel_type")
     checks = {
-        "position_conflict": F.col("has_conflict"),
         "type_null_or_out_of_range": vt.isNull() | (vt < 0) | (vt > 99),
         "mmsi_all_zeros": F.col("mmsi") == "000000000",
         "type_zero": vt == 0,
         "cog_360": F.col("cog") == 360,
         "status_15": F.col("status") == 15,
     }
-    wide = flagged.agg(
-        F.count(F.lit(1)).alias("_n"),
+    wide = _counts_by(pos, INSTANT, checks, _differ=_positions_differ()).agg(
+        _total("_n").alias("_all"),
         F.count_distinct("mmsi").alias("_v"),
-        F.count_distinct(F.when(vt == 0, F.col("mmsi"))).alias("type_zero_vessels"),
-        *[F.count_if(F.coalesce(c, F.lit(False))).alias(name) for name, c in checks.items()],
-    )
-    row_checks = [(name, None) for name in checks]
+        F.count_distinct(F.when(F.col("type_zero") > 0, F.col("mmsi"))).alias("type_zero_vessels"),
+        _total("_n", F.col("_differ")).alias("position_conflict"),
+        *[_total(name).alias(name) for name in checks],
+    ).withColumnRenamed("_all", "_n")
+    row_checks = [(name, None) for name in ["position_conflict", *checks]]
     rows = wide.select(_stack(row_checks, "check_name", "n"), "_n").select(
         "check_name", "n", _pct(F.col("n"), F.col("_n")).alias("pct")
     )

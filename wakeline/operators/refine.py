@@ -4,8 +4,7 @@ A *batch* is the set of raw rows delivered by one ingest run (one
 ``ingested_at``). The first batch that delivers a valid copy of a key
 (mmsi, base_date_time) wins; later copies never replace it. That rule is
 order-free, so it can be evaluated set-wise over any number of batches at
-once: the kept copy is the minimum of (batch time, position, ...) per key,
-computed with map-side partial aggregation.
+once: the kept copy is the minimum of (batch time, position, ...) per key.
 """
 
 from __future__ import annotations
@@ -46,7 +45,8 @@ def first_valid_copies(valid: DataFrame) -> DataFrame:
     order = F.struct(
         F.col("ingested_at").alias("batch_at"), *[F.col(c) for c in _KEPT_ORDER]
     )
-    kept = valid.groupBy(*KEY).agg(F.min(order).alias("k"))
+    # keys hardly repeat: dealing the rows by key first saves a sort before the shuffle
+    kept = valid.select(*KEY, "ingested_at", *_KEPT_ORDER).repartition(*KEY).groupBy(*KEY).agg(F.min(order).alias("k"))
     return kept.select(
         *KEY,
         *[F.col(f"k.{c}").alias(c) for c in _KEPT_ORDER],

@@ -98,35 +98,30 @@ def day_reconciliation(silver: DataFrame, tracks: DataFrame, traffic: DataFrame)
     )
 
 
-def _dup_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key appears on more than one row."""
-    return (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("v"))
+def _violations(product: DataFrame, name: str, keys: list[str], **checks) -> DataFrame:
+    """Rows per check of one product, and rows whose key repeats, in a single aggregation by key."""
+    by_key = product.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(c).alias(check) for check, c in checks.items()]
     )
+    counts = {"duplicate_key": F.sum(F.when(F.col("n") > 1, F.col("n"))), **{c: F.sum(c) for c in checks}}
+    return by_key.agg(*[F.coalesce(total, F.lit(0)).alias(check) for check, total in counts.items()]).select(F.inline(F.array(*[
+        F.struct(F.lit(f"{name}_{check}").alias("check_name"), F.col(check).alias("n_violations")) for check in counts
+    ])))
 
 
 def gold_contract_violations(tracks: DataFrame, presence: DataFrame, traffic: DataFrame) -> DataFrame:
     """Offending rows per published invariant of the three daily products (0 when correct)."""
-    def count_if(df: DataFrame, cond) -> DataFrame:
-        return df.agg(F.count_if(F.coalesce(cond, F.lit(True))).alias("v"))
-
-    checks = [
-        ("tracks_duplicate_key", _dup_rows(tracks, ["event_date", "mmsi"])),
-        ("presence_duplicate_key", _dup_rows(presence, ["event_date", "mmsi", "port", "country"])),
-        ("traffic_duplicate_key", _dup_rows(traffic, ["event_date", "hour", "cell"])),
-        ("tracks_count_below_1", count_if(tracks, F.col("n_positions") < 1)),
-        ("presence_count_below_1", count_if(presence, F.col("n_positions") < 1)),
-        ("tracks_end_before_start", tracks.agg(F.count_if(F.col("last_ts") < F.col("first_ts")).alias("v"))),
-        ("presence_end_before_start", presence.agg(F.count_if(F.col("last_ts") < F.col("first_ts")).alias("v"))),
-        ("traffic_hour_out_of_range", count_if(traffic, ~F.col("hour").between(0, 23))),
-        (
-            "traffic_vessels_out_of_bounds",
-            count_if(traffic, (F.col("n_vessels") < 1) | (F.col("n_vessels") > F.col("n_positions"))),
-        ),
-    ]
-    out = None
-    for name, df in checks:
-        row = df.select(F.lit(name).alias("check_name"), F.col("v").cast("bigint").alias("n_violations"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    def fails(rule):  # a missing value breaks the rule
+        return ~F.coalesce(rule, F.lit(False))
+
+    positions, vessels = F.col("n_positions"), F.col("n_vessels")
+    spans = {"count_below_1": fails(positions >= 1), "end_before_start": F.col("last_ts") < F.col("first_ts")}
+    return (
+        _violations(tracks, "tracks", ["event_date", "mmsi"], **spans)
+        .unionByName(_violations(presence, "presence", ["event_date", "mmsi", "port", "country"], **spans))
+        .unionByName(_violations(
+            traffic, "traffic", ["event_date", "hour", "cell"],
+            hour_out_of_range=fails(F.col("hour").between(0, 23)),
+            vessels_out_of_bounds=fails((vessels >= 1) & (vessels <= positions)),
+        ))
+    )

@@ -67,16 +67,21 @@ def intensity_map(spark: SparkSession, data_dir: str, day: str | dt.date = DASHB
     return RP.intensity_map(validated_positions(spark, data_dir), day)
 
 
+def _day_presence(spark: SparkSession, data_dir: str, day: str | dt.date) -> DataFrame:
+    silver = validated_positions(spark, data_dir).where(F.col("event_date") == F.lit(day).cast("date"))
+    return S.port_presence(silver, port_zones(spark, data_dir))
+
+
 def port_ranking(spark: SparkSession, data_dir: str, day: str | dt.date = DASHBOARD_DAY) -> DataFrame:
-    return RP.port_ranking(port_presence(spark, data_dir), day)
+    return RP.port_ranking(_day_presence(spark, data_dir, day), day)
 
 
 def presence_listing(spark: SparkSession, data_dir: str, day: str | dt.date = DASHBOARD_DAY) -> DataFrame:
-    return RP.presence_listing(port_presence(spark, data_dir), day)
+    return RP.presence_listing(_day_presence(spark, data_dir, day), day)
 
 
 def day_kpis(spark: SparkSession, data_dir: str, day: str | dt.date = DASHBOARD_DAY) -> DataFrame:
-    silver = validated_positions(spark, data_dir)
+    silver = written(validated_positions(spark, data_dir), "validated")
     day_silver = silver.where(F.col("event_date") == F.lit(day).cast("date"))
     tracks = TR.daily_tracks(day_silver)
     traffic = S.cell_hour_traffic(day_silver)
@@ -86,12 +91,12 @@ def day_kpis(spark: SparkSession, data_dir: str, day: str | dt.date = DASHBOARD_
 
 
 def day_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = validated_positions(spark, data_dir)
+    silver = written(validated_positions(spark, data_dir), "validated")
     return RP.day_reconciliation(silver, TR.daily_tracks(silver), S.cell_hour_traffic(silver))
 
 
 def gold_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = validated_positions(spark, data_dir)
+    silver = written(validated_positions(spark, data_dir), "validated")
     return RP.gold_contract_violations(
         TR.daily_tracks(silver),
         S.port_presence(silver, port_zones(spark, data_dir)),
