@@ -15,10 +15,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     repeats and self-links don't matter, and links with a null end are ignored.
     Returns ``node`` and ``component``; nodes without links to others are left out.
 
-    Each round sends every node to its smallest neighbour (or itself) and
+    Each round sends every node to its first neighbour (or itself) and
     replaces the ends of all links by where they were sent. Links inside one
-    node vanish, so the graph shrinks until none are left. A node with very many
-    links costs one partial aggregate and a join that Spark can split.
+    node vanish, so the graph shrinks until none are left. The first round goes by
+    size, which settles groups around their smallest node at once. Later ones go by a hash
+    that changes each round, so a chain of rising ids shrinks by a share of its
+    length and not by one node. A node with very many links costs one partial
+    aggregate and a join that Spark can split.
     """
     a, b = links.columns
     rest = stored(
@@ -27,9 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     moves = []
     while not rest.isEmpty():
         ends = rest.union(rest.select("b", "a"))
+        order = [F.xxhash64(F.lit(len(moves)), x) if moves else F.col(x) for x in ("b", "low", "node")]
         move = stored(
-            ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
-            .select("node", F.least("node", "low").alias("to")),
+            ends.groupBy(F.col("a").alias("node")).agg(F.min_by("b", order[0]).alias("low"))
+            .select("node", F.when(order[1] < order[2], F.col("low")).otherwise(F.col("node")).alias("to")),
             "moves",
         )
         moves.append(move)
@@ -48,4 +52,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         found = found.join(onward, "component", "left").select(
             "node", F.coalesce("next", "component").alias("component")
         )
-    return found
+    if len(moves) == 1:
+        return found  # all went to their smallest node
+    found = stored(found, "components")
+    smallest = found.groupBy("component").agg(F.min("node").alias("smallest"))
+    return found.join(smallest, "component").select("node", F.col("smallest").alias("component"))
