@@ -1,4 +1,4 @@
-"""Passages that repeat within and across documents, by hashes of their sentences."""
+"""Passages that repeat within and across documents, by hashes of their words."""
 
 from __future__ import annotations
 
@@ -12,59 +12,106 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.storage import stored
 from wakeline.session import ship_package
 
 MIN_WORDS = 30
-# A unit begins after a line break, after the end of a sentence, or with a capitalised word.
-UPPER = "A-ZÀ-ÖØ-ÞĀĂĄĆĈĊČĎĐĒĔĖĘĚĜĞĠĢĤĦĨĪĬĮİĴĶĹĻĽĿŁŃŅŇŌŎŐŒŔŖŘŚŜŞŠŢŤŦŨŪŬŮŰŲŴŶŸŹŻŽΑ-ΩА-Я"
-BREAK = re.compile(rf"\n\s*|(?<=[.!?…。])\s+|\s+(?=[{UPPER}](?![{UPPER}]))")
-
-
-def units(text: str) -> tuple[list[int], list[int], list[int]]:
-    """Begin, end and 64-bit digest of every unit of a text; case and white space don't count."""
-    starts, ends = [0], []
-    for gap in BREAK.finditer(text):
-        ends.append(gap.start())
-        starts.append(gap.end())
-    ends.append(len(text))
-    digest = xxhash.xxh64_intdigest
-    hashes = [digest(" ".join(text[i:j].lower().split()).encode()) - (1 << 63) for i, j in zip(starts, ends)]
-    return starts, ends, hashes
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct unit digests."""
-    for batch in batches:
-        docs, hashes = batch.column(0), []
-        counts = np.zeros(len(batch), np.int64)
-        for i, text in enumerate(batch.column(1).to_pylist()):
-            own = set(units(text)[2])
-            counts[i] = len(own)
-            hashes.extend(own)
-            if len(hashes) > 200_000 or i == len(batch) - 1:
-                rows = np.repeat(np.arange(len(batch)), counts)
-                yield pa.RecordBatch.from_arrays([docs.take(pa.array(rows)), pa.array(hashes, pa.int64())], names=["doc_id", "digest"])
-                hashes, counts[:] = [], 0
-
-
-def repeated_spans(text: str, known: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Begin and end of every run of repeated units that has ``min_words`` words or more.
-
-    A unit is repeated if its digest is in ``known`` (it stands in an earlier
-    document) or occurred before in this text.
+WORD = re.compile(r"\S+")
+BASE = 0x9E3779B97F4A7C15
+
+
+class WordHashes(dict):
+    """64-bit hashes of words, each computed once."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return found
+
+
+HASHES = WordHashes()
+
+
+def windows(text: str, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every ``n`` consecutive words, and the anchor of each.
+
+    The anchor is the smallest hash of the shorter word sequences inside the
+    window. It depends on the window's words alone, and neighbouring windows mostly share it.
     """
-    spans, seen = [], set()
-    run, words = None, 0
-    for start, end, digest in [*zip(*units(text)), (len(text), len(text), None)]:
-        if digest is not None and (digest in known or digest in seen):
-            run = (start, end) if run is None else (run[0], end)
-            words += len(text[start:end].split())
-        else:
-            if words >= min_words:
-                spans.append(run)
-            run, words = None, 0
-        seen.add(digest)
-    return spans
+    words = text.lower().split()
+    if len(words) < n:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    powers = np.full(len(words) + 1, BASE, np.uint64)
+    powers[0] = 1
+    inverse = np.full(len(words) + 1, pow(BASE, -1, 1 << 64), np.uint64)
+    inverse[0] = 1
+    powers, inverse = np.cumprod(powers), np.cumprod(inverse)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words)) * powers[:-1], out=sums[1:])
+    sequences = lambda k: (sums[k:] - sums[:-k]) * inverse[: len(words) - k + 1]
+    span = 1 << max(0, (n * 2 // 3).bit_length() - 1)
+    least, step = sequences(n - span + 1), 1
+    while step < span:
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+    return sequences(n).view(np.int64), least.view(np.int64)
+
+
+def _stretches(min_words: int):
+    """For ``mapInArrow``: each run of windows with one anchor, with 32 bits of every window's hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, anchors, parts, sizes, held = [], [], [], [], 0
+            for i, text in enumerate(batch.column(1).to_pylist()):
+                hashes, least = windows(text, min_words)
+                if len(hashes):
+                    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+                    rows.append(np.full(len(starts), i))
+                    anchors.append(least[starts])
+                    sizes.append(np.diff(starts, append=len(hashes)))
+                    parts.append((hashes >> 32).astype(np.int32))
+                    held += len(hashes)
+                if rows and (held > 500_000 or i == len(batch) - 1):
+                    yield _batch(batch.column(0), rows, anchors, parts, sizes)
+                    rows, anchors, parts, sizes, held = [], [], [], [], 0
+            if rows:
+                yield _batch(batch.column(0), rows, anchors, parts, sizes)
+
+    return run
+
+
+def _batch(docs: pa.Array, rows: list, anchors: list, parts: list, sizes: list) -> pa.RecordBatch:
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [docs.take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(anchors)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))],
+        names=["doc_id", "anchor", "parts"],
+    )
+
+
+def repeated_spans(text: str, known: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Begin and end of every passage whose words all lie in repeated windows of ``min_words`` words.
+
+    A window is repeated if ``known`` has its anchor or its key (it stands in an
+    earlier document), or if it stands in this text before, without overlap.
+    """
+    hashes, anchors = windows(text, min_words)
+    if not len(hashes):
+        return []
+    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    again = np.arange(len(hashes)) - first[which] >= min_words
+    if len(known):
+        again |= np.isin(anchors, known) | np.isin(anchors ^ (hashes >> 32), known)
+    if not again.any():
+        return []
+    change = np.zeros(len(hashes) + min_words, np.int64)
+    change[: len(hashes)] += again
+    change[min_words:] -= again
+    inside = np.concatenate([[False], np.cumsum(change) > 0])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])  # begins and ends by turns; the last window's end is always one
+    places = [m.span() for m in WORD.finditer(text)]
+    return [(places[i][0], places[j - 1][1]) for i, j in zip(edges[::2].tolist(), edges[1::2].tolist())]
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> str:
@@ -82,34 +129,51 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     All columns stay but for ``text``; ``removed`` is added or replaced: begin and end (in
     characters of the original text) of every span taken out.
 
-    Texts are cut into sentences and line parts, compared by digest over all
-    documents without regard to case and white space. A unit's occurrence in the
-    smallest ``doc_id``, and there the first, stays. Later ones are removed
-    where consecutive repeated units have ``min_words`` words or more, so stock
-    phrases and short sentences stay. Null and empty texts stay as they are. Rows
+    A passage is ``min_words`` consecutive words or more, wherever it begins and ends;
+    case and white space don't count. Its occurrence in the smallest ``doc_id``,
+    and there the first, stays. Later ones are removed from their first
+    to their last repeated word, so stock phrases stay. Null and empty texts stay as they are. Rows
     that repeat a ``doc_id``, or have none, are compared with other documents
     but not with each other. An empty table gives no rows.
+
+    All windows of ``min_words`` words are compared, grouped by their anchors. Most
+    anchors stand in one document only, or always among the same words, and are settled
+    as a whole; only where the words around an anchor differ does each window become a row.
     """
     ship_package(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    pairs = (
+    stretches = (
         docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-        .mapInArrow(_digests, f"doc_id {kind}, digest long")
+        .mapInArrow(_stretches(min_words), f"doc_id {kind}, anchor long, parts array<int>")
+    )
+    shared = (
+        stretches.select("doc_id", "anchor", F.xxhash64("parts").alias("form")).groupBy("anchor")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("form") == F.max("form")).alias("whole"))
+        .where("first < last").select("anchor", "first", "whole")
+    )
+    met = stored(
+        stretches.join(shared, "anchor").where("not whole or doc_id > first")
+        .select("doc_id", "anchor", "whole", F.when(~F.col("whole"), F.col("parts")).alias("parts")),
+        "shared-stretches",
+    )
+    keys = met.where("not whole").select("doc_id", "anchor", F.explode("parts").alias("part")).select(
+        "doc_id", F.col("anchor").bitwiseXOR(F.col("part").cast("long")).alias("key")
     )
     first = (
-        pairs.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        .select("digest", "first")
+        keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+        .select("key", "first")
     )
     later = (
-        pairs.join(first, "digest").where("doc_id > first")
-        .groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("digest").alias("known"))
+        keys.join(first, "key").where("doc_id > first").select("doc_id", "key")
+        .union(met.where("whole").select("doc_id", "anchor"))
+        .groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("key").alias("known"))
     )
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
     def clean(texts: pd.Series, known: pd.Series) -> pd.DataFrame:
         rows = []
         for text, digests in zip(texts, known):
-            spans = [] if text is None else repeated_spans(text, set() if digests is None else set(digests), min_words)
+            spans = [] if text is None else repeated_spans(text, np.array([] if digests is None else digests, np.int64), min_words)
             rows.append((cut(text, spans) if spans else text, [{"start": i, "end": j} for i, j in spans]))
         return pd.DataFrame(rows, columns=["text", "removed"])
 
