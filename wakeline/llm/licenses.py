@@ -61,26 +61,40 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
 
 
 def matching_blocks(docs: DataFrame, templates: dict[str, str], containment: float) -> DataFrame:
-    """Lines that hold at least ``containment`` of a template's distinct words.
+    """Blocks of text that hold at least ``containment`` of a template's distinct words.
 
-    Returns ``doc_id``, ``line`` (from 0), ``label`` and ``share``. Words are
-    ordered by how many such lines hold them, rarest first. A line that shares enough
+    Blocks are the lines, and overlapping windows over all words, so that notices
+    wrapped over several lines count too. A window is three times as long as the longest
+    template and the next begins one such length later: whatever spans up to twice that length lies whole in one.
+
+    Returns ``doc_id``, ``block`` (lines from 0, windows from -1 downwards), ``label`` and ``share``. Words are
+    ordered by how many such blocks hold them, rarest first. A block that shares enough
     words with a template shares one of its first few; these alone are joined.
-    Lines with fewer words than needed, and pairs whose first common word comes
+    Blocks with fewer words than needed, and pairs whose first common word comes
     too late to reach the share, are dropped before all words are compared.
     """
     spark = docs.sparkSession
     sets = {label: sorted(set(text.split())) for label, text in templates.items()}
     needs = {label: math.ceil(containment * len(words) - 1e-9) for label, words in sets.items()}
     known = sorted(set().union(*sets.values()))
-    words = F.split(F.regexp_replace("text", BETWEEN, " "), " ")
-    lines = stored(
-        docs.select("doc_id", F.posexplode(F.split(lowered(F.col("text")), "\n")).alias("line", "text"))
-        .select("doc_id", "line", F.array_intersect(F.array(*map(F.lit, known)), words).alias("held"))
+    longest = max(len(text.split()) for text in templates.values())
+    words = lambda text: F.split(F.btrim(F.regexp_replace(text, BETWEEN, " ")), " ")
+    lines = (
+        docs.select("doc_id", F.posexplode(F.split(lowered(F.col("text")), "\n")).alias("block", "text"))
+        .select("doc_id", "block", words(F.col("text")).alias("words"))
+    )
+    starts = lambda x: F.sequence(F.lit(1), F.size(x), F.lit(longest))
+    windows = (
+        docs.select("doc_id", words(lowered(F.col("text"))).alias("all"))
+        .select("doc_id", F.posexplode(F.transform(starts(F.col("all")), lambda i: F.slice("all", i, 3 * longest))).alias("place", "words"))
+        .select("doc_id", (-1 - F.col("place")).alias("block"), "words")
+    )
+    blocks = stored(
+        lines.union(windows).select("doc_id", "block", F.array_intersect(F.array(*map(F.lit, known)), "words").alias("held"))
         .where(F.size("held") >= min(needs.values())),
-        "license-lines",
+        "license-blocks",
     )
-    counted = lines.select(F.explode("held").alias("word")).groupBy("word").count()  # a row for each template word
+    counted = blocks.select(F.explode("held").alias("word")).groupBy("word").count()  # a row for each template word
     counts = {r["word"]: r["count"] for r in counted.collect()}
     rank = {w: i for i, w in enumerate(sorted(known, key=lambda w: (counts.get(w, 0), w)))}
     prefixes = []
@@ -90,12 +104,12 @@ def matching_blocks(docs: DataFrame, templates: dict[str, str], containment: flo
     index = spark.createDataFrame(prefixes, "word string, place int, label string, words array<string>, need int")
     first = F.array(*map(F.lit, sorted({p[0] for p in prefixes})))
     return (
-        lines.select("doc_id", "line", "held", F.explode(F.array_intersect("held", first)).alias("word"))
+        blocks.select("doc_id", "block", "held", F.explode(F.array_intersect("held", first)).alias("word"))
         .join(F.broadcast(index), "word")  # a few rows for each template
         .where((F.size("held") >= F.col("need")) & (F.size("words") - F.col("place") >= F.col("need")))
-        .select("doc_id", "line", "label", "need", F.size("words").alias("n"), F.size(F.array_intersect("held", "words")).alias("common"))
+        .select("doc_id", "block", "label", "need", F.size("words").alias("n"), F.size(F.array_intersect("held", "words")).alias("common"))
         .where("common >= need")
-        .groupBy("doc_id", "line", "label").agg(F.max(F.col("common") / F.col("n")).alias("share"))
+        .groupBy("doc_id", "block", "label").agg(F.max(F.col("common") / F.col("n")).alias("share"))
     )
 
 
@@ -112,7 +126,7 @@ def scan_licenses(
     counted in words from 0; null without one), ``base_labels``, ``labels``
     (those of matching templates too; both comma-joined, empty if none) and
     ``score``: 1 with a phrase, else the largest share of a template's words
-    that a line holds, 0 below ``containment``.
+    that a line or a window of words holds, 0 below ``containment``.
 
     Null counts as empty. Rows that repeat a ``doc_id`` are scanned one by one,
     but share the labels of their templates. An empty table gives no rows.
