@@ -7,15 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import bpe, exact, language, licenses, lines, packing, passages, quality, simhash, vectors
+from wakeline.llm import alignment, bpe, contamination, exact, language, licenses, lines, packing, passages, quality, simhash, vectors
 from wakeline.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
-def default_vocabulary(folder: str | None = None) -> bytes:
+def default_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
     """The vocabulary file in ``folder``, or in the one that TOKENIZER_DIR names."""
-    return bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
 def _remainder(n: int):
@@ -87,3 +88,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select(
         "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold ten or more consecutive words of a benchmark item, and which items."""
+    found = contamination.benchmark_matches(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window=10
+    )
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))
+    return found.select("doc_id", "n_words", "n_hit", items.alias("items")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the tokens of a byte-level BPE and of a sentencepiece model end together, and which pairs of them are common."""
+    ranks, model = (default_vocabulary(tokenizer_dir, name) for name in (VOCABULARY, PIECES))
+    return alignment.compare_tokenizers(read_table(spark, data_dir, "documents"), ranks, model).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
