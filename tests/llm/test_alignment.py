@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,8 @@ def files():
 
 def by_ends(pair, text):
     """Ids of both tokenizers, the written groups, and the linked ids."""
-    a, b = (x[0] for x in pair.encode([text]))
+    a, b = (x.tolist() for x in pair.encode(text))
+    assert not b or b == pair.processor.encode(text)
     ends = []
     for ids, tokens in ((a, pair.a), (b, pair.b)):
         at, found = 0, {}
@@ -39,14 +41,14 @@ def by_ends(pair, text):
 def test_alignment_equals_compared_ends(spark, files):
     pair, rng = alignment.tokenizers(*files), random.Random(24)
     signs = "eeeaattinors  \n\tABéß½漢字ا😀'.,<0x41>|"
-    texts = ["".join(rng.choices(signs, k=rng.randint(1, 200))) for _ in range(120)] + ["<|endoftext|> <s>", "a▁b", " ", "", "the cat " * 50]
+    texts = ["".join(rng.choices(signs, k=rng.randint(1, 200))) for _ in range(120)] + ["<|endoftext|> <s>", "a▁b", " ", "", "the cat " * 50, "two  spaces   and \n", "x" * 3000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     want = [by_ends(pair, text) for text in texts]
     aligned = alignment.align_tokens(docs, *files)
     got = {r.doc_id: r for r in aligned.collect()}
     for i, (a, b, groups, links) in enumerate(want):
         assert (got[i].n_a, got[i].n_b, got[i].n_groups, got[i].groups) == (len(a), len(b), len(links), groups)
-        assert [divmod(int(pair.codes[x]), len(pair.b)) for x in got[i].links] == links
+        assert [divmod(int(pair.codes[x]), len(pair.b)) for x in np.frombuffer(got[i].links, "<i4")] == links
     assert not got[121].n_a  # the second tokenizer takes that sign for a space
     counts = Counter(link for *_, links in want for link in links)
     most = Counter()
@@ -58,7 +60,7 @@ def test_alignment_equals_compared_ends(spark, files):
 
 def test_overlaps_hold_every_shared_byte(files):
     pair = alignment.tokenizers(*files)
-    ids = pair.encode(["unbelievable cathedrals", "", "naïve 漢字"])
+    ids = list(zip(*map(pair.encode, ["unbelievable cathedrals", "", "naïve 漢字"])))
     a, b = alignment._tokens(ids[0], pair.length_a), alignment._tokens(ids[1], pair.length_b)
     got = alignment.overlaps(a, b)
     want = {(x.token, y.token) for x in a.itertuples() for y in b.itertuples() if x.start < y.end and y.start < x.end}

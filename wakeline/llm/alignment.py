@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -12,13 +13,38 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.bpe import CACHED_PIECES
 from wakeline.llm.packing import Tokens
 from wakeline.llm.storage import stored
+from wakeline.llm.words import flat
 from wakeline.session import ship_package
 
 BLOCK_BYTES = 1 << 20  # text that is aligned at a time
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-SCHEMA = "n_a long, n_b long, n_groups long, groups string, links array<int>"
+WORD = re.compile(r" *[^ ]+| +")
+LOSSY = np.array([-1], "<i4").tobytes()
+SCHEMA = "n_a long, n_b long, n_groups long, groups string, links binary"
+
+
+class Words(dict):
+    """Ids of a sentencepiece model for words with the spaces before them, encoded when first asked for.
+
+    No piece goes on after a word into the next space, so words can be encoded alone. A word whose pieces don't give
+    its bytes back is LOSSY.
+    """
+
+    def __init__(self, processor: sentencepiece.SentencePieceProcessor, tokens: list[bytes]) -> None:
+        self.processor, self.tokens = processor, tokens
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.processor.encode("a" + word)[1:]  # the first is the "a", put there to keep spaces as they are
+        kept = b"".join(map(self.tokens.__getitem__, ids)) == word.encode()
+        found = np.array(ids, "<i4").tobytes() if kept else LOSSY
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        if len(word) <= 64:
+            self[word] = found
+        return found
 
 
 class Pair:
@@ -36,6 +62,7 @@ class Pair:
             self.a[self.encoding.encode_single_token(token)] = token
         pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
         self.b = [bytes([int(x[1], 16)]) if (x := BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
+        self.words = Words(self.processor, self.b)
         self.length_a, self.length_b = (np.array([len(x) for x in side], np.int64) for side in (self.a, self.b))
         ids_a, ids_b = self._by_bytes(self.a), self._by_bytes(self.b)
         pairs = {(i, k) for i, x in enumerate(self.a) for at in range(len(x)) for k in ids_b.get(x[at:], ())}
@@ -51,15 +78,12 @@ class Pair:
             found.setdefault(token, []).append(i)
         return found
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of A (of a space and the text) and of B, which adds that space itself; none if either loses a byte."""
-        a = [self.encoding.encode_ordinary(" " + text) if text else [] for text in texts]
-        b = self.processor.encode(texts, num_threads=1)
-        for i, text in enumerate(texts):
-            whole = f" {text}".encode()
-            if not text or any(b"".join(map(side.__getitem__, ids[i])) != whole for side, ids in ((self.a, a), (self.b, b))):
-                a[i], b[i] = [], []
-        return a, b
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of A (of a space and the text) and of B, which adds that space itself; none if B loses a byte."""
+        b = np.frombuffer(b"".join(map(self.words.__getitem__, WORD.findall(" " + text))), "<i4")
+        if not text or (b < 0).any():
+            return b[:0], b[:0]
+        return np.array(self.encoding.encode_ordinary(" " + text), "<i4"), b
 
 
 @lru_cache(maxsize=2)
@@ -68,12 +92,12 @@ def tokenizers(ranks: bytes, model: bytes) -> Pair:
     return Pair(ranks, model)
 
 
-def _tokens(ids: list[list[int]], lengths: np.ndarray) -> pd.DataFrame:
+def _tokens(ids: list[np.ndarray], lengths: np.ndarray) -> pd.DataFrame:
     """Every token of a batch: its text, its id, and where it begins and ends in the bytes of all texts."""
     doc = np.repeat(np.arange(len(ids)), [len(x) for x in ids])
-    flat = np.fromiter((i for x in ids for i in x), np.int64, len(doc))
-    end = np.cumsum(lengths[flat])
-    return pd.DataFrame({"start": end - lengths[flat], "doc": doc, "token": np.arange(len(doc)), "id": flat, "end": end})
+    joined = np.concatenate(ids).astype(np.int64)
+    end = np.cumsum(lengths[joined])
+    return pd.DataFrame({"start": end - lengths[joined], "doc": doc, "token": np.arange(len(doc)), "id": joined, "end": end})
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
@@ -87,7 +111,7 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
 
 def align_batch(pair: Pair, texts: list[str]) -> dict[str, list | np.ndarray]:
     """Counts, groups and links of every text."""
-    ids_a, ids_b = pair.encode(texts)
+    ids_a, ids_b = zip(*map(pair.encode, texts))
     a, b = _tokens(ids_a, pair.length_a), _tokens(ids_b, pair.length_b)
     met = overlaps(a, b)
     end_a, end_b = a["end"].to_numpy(), b["end"].to_numpy()
@@ -95,13 +119,12 @@ def align_batch(pair: Pair, texts: list[str]) -> dict[str, list | np.ndarray]:
     together = end_a[at_a] == end_b[at_b]
     last_a, last_b = np.sort(at_a[together]), np.sort(at_b[together])  # the last tokens of each group, in order
     code = a["id"].to_numpy()[last_a] * len(pair.b) + b["id"].to_numpy()[last_b]
+    ends_a, ends_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    ends_a[last_a] = ends_b[last_b] = 1
     # In the written form a group's tokens of A come before those of B, and both before the next group.
-    group_a = np.searchsorted(last_a, np.arange(len(a)))
-    group_b = np.searchsorted(last_b, np.arange(len(b)))
     form = np.empty(len(a) + len(b), np.int64)
-    ends_a, ends_b = np.isin(np.arange(len(a)), last_a), np.isin(np.arange(len(b)), last_b)
-    form[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = a["id"].to_numpy() + ends_a * len(pair.a)
-    form[np.arange(len(b)) + (last_a + 1)[group_b]] = b["id"].to_numpy() + 2 * len(pair.a) + ends_b * len(pair.b)
+    form[np.arange(len(a)) + np.append(0, last_b + 1)[np.cumsum(ends_a) - ends_a]] = a["id"].to_numpy() + ends_a * len(pair.a)
+    form[np.arange(len(b)) + (last_a + 1)[np.cumsum(ends_b) - ends_b]] = b["id"].to_numpy() + 2 * len(pair.a) + ends_b * len(pair.b)
     n_a, n_b = np.array([len(x) for x in ids_a]), np.array([len(x) for x in ids_b])
     n_groups = np.bincount(a["doc"].to_numpy()[last_a], minlength=len(texts))
     cuts = np.append(0, np.cumsum(n_a + n_b)).tolist()
@@ -121,37 +144,38 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
 
     Wherever tokens of both end at the same byte, a group ends. ``groups`` lists the ids of each, as in
     ``a1,a2|b1;a3|b2,b3``. ``links`` has an entry for every two tokens that end together, in text order: the place
-    of their ids in ``Pair.codes``. A sees a space before the text, as B adds one. Texts that are null or
+    of their ids in ``Pair.codes``, as a little-endian 32-bit integer. A sees a space before the text, as B adds one. Texts that are null or
     empty, or that a tokenizer doesn't keep byte for byte, have no tokens. Strings of special tokens are plain
     text. Repeated rows get equal results; an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((ranks, model))  # two files of fixed size
 
-    @F.arrow_udf(SCHEMA)
-    def align(texts: pa.Array) -> pa.Array:
-        pair, parts = tokenizers(*shared.value), []
-
-        def finish(block: list[str]) -> None:
-            found = align_batch(pair, block)
-            ends = np.append(0, np.cumsum(found["n_groups"])).astype(np.int32)
-            links = pa.ListArray.from_arrays(pa.array(ends), pa.array(found["links"].astype(np.int32)))
-            counts = [pa.array(found[c].astype(np.int64)) for c in ("n_a", "n_b", "n_groups")]
-            parts.append(pa.StructArray.from_arrays(
-                [*counts, pa.array(found["groups"], pa.string()), links], names=["n_a", "n_b", "n_groups", "groups", "links"]
-            ))
-
-        block, size = [], 0
-        for text in texts:
-            block.append(text.as_py() or "")
-            size += len(block[-1])
-            if size >= BLOCK_BYTES:
-                finish(block)
-                block, size = [], 0
-        finish(block)
-        return pa.concat_arrays(parts)
-
-    return docs.select("doc_id", align.asNondeterministic()("text").alias("found")).select("doc_id", "found.*")
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = tokenizers(*shared.value)
+        for batch in batches:
+            texts, first, size = [], 0, 0
+            for text in batch.column(1):
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
+                if size >= BLOCK_BYTES or first + len(texts) == len(batch):
+                    found = align_batch(pair, texts)
+                    links, ends = found["links"].astype("<i4"), np.append(0, np.cumsum(found["n_groups"])).tolist()
+                    columns = [
+                        batch.column(0).slice(first, len(texts)), *(pa.array(found[c], pa.int64()) for c in ("n_a", "n_b", "n_groups")),
+                        pa.array(found["groups"], pa.string()), pa.array([links[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
+                    texts, first, size = [], first + len(texts), 0
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {SCHEMA}")
+
+
+def linked(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The links of all rows, and where those of each begin and end."""
+    data, offsets = flat(links)
+    return data[offsets[0] : offsets[-1]].view("<i4"), (offsets - offsets[0]) // 4
 
 
 def link_counts(aligned: DataFrame, n_codes: int) -> np.ndarray:
@@ -160,7 +184,7 @@ def link_counts(aligned: DataFrame, n_codes: int) -> np.ndarray:
     def count(batches):
         total = np.zeros(n_codes, np.int64)
         for batch in batches:
-            total += np.bincount(batch.column(0).flatten(), minlength=n_codes)
+            total += np.bincount(linked(batch.column(0))[0], minlength=n_codes)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["pair", "n"])
 
@@ -189,9 +213,8 @@ def common_links(aligned: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     @F.arrow_udf("n_best long, count_sum long")
     def rate(links: pa.Array) -> pa.Array:
         counts, best = shared.value
-        flat = links.flatten().to_numpy()
-        ends = np.append(0, np.cumsum(links.value_lengths().fill_null(0).to_numpy()))
-        sums = (np.append(0, np.cumsum(x[flat], dtype=np.int64)) for x in (best, counts))
+        pairs, ends = linked(links)
+        sums = (np.append(0, np.cumsum(x[pairs], dtype=np.int64)) for x in (best, counts))
         return pa.StructArray.from_arrays([pa.array(np.diff(x[ends])) for x in sums], names=["n_best", "count_sum"])
 
     rest = [c for c in aligned.columns if c != "links"]
@@ -202,7 +225,7 @@ def compare_tokenizers(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame
     """Per document: token counts, groups (as a digest), links, and how common these links are in all documents."""
     aligned = stored(
         align_tokens(docs, ranks, model).withColumn("groups", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(""))
-        .withColumnRenamed("groups", "groups_sha256").withColumn("n_links", F.size("links").cast("long")),
+        .withColumnRenamed("groups", "groups_sha256").withColumn("n_links", (F.octet_length("links") / 4).cast("long")),
         "aligned-tokens",
     )
     return common_links(aligned, ranks, model)
