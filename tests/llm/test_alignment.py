@@ -48,7 +48,7 @@ def test_alignment_equals_compared_ends(spark, files):
     got = {r.doc_id: r for r in aligned.collect()}
     for i, (a, b, groups, links) in enumerate(want):
         assert (got[i].n_a, got[i].n_b, got[i].n_groups, got[i].groups) == (len(a), len(b), len(links), groups)
-        assert [divmod(int(pair.codes[x]), len(pair.b)) for x in np.frombuffer(got[i].links, "<i4")] == links
+        assert [(pair.linked_a[x], pair.linked_b[x]) for x in np.frombuffer(got[i].links, "<i4")] == links
     assert not got[121].n_a  # the second tokenizer takes that sign for a space
     counts = Counter(link for *_, links in want for link in links)
     most = Counter()

@@ -19,7 +19,7 @@ from wakeline.llm.storage import stored
 from wakeline.llm.words import flat
 from wakeline.session import ship_package
 
-BLOCK_BYTES = 1 << 20  # text that is aligned at a time
+BLOCK_BYTES = 1 << 18  # text that is aligned at a time
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 WORD = re.compile(r" *[^ ]+| +")
 LOSSY = np.array([-1], "<i4").tobytes()
@@ -51,7 +51,8 @@ class Pair:
     """Two tokenizers: the contents of a rank file (A) and of a sentencepiece model (B).
 
     Tokens that end at the same byte of a text end alike: one is the end of the other.
-    The vocabularies therefore bound the pairs of ids that can be linked. ``codes`` lists them all, in order.
+    The vocabularies therefore bound the pairs of ids that can be linked. Each has a slot, told by the longer token and the
+    length of the other; ``linked_a`` and ``linked_b`` give the ids of every slot (-1 where there is no such pair).
     """
 
     def __init__(self, ranks: bytes, model: bytes) -> None:
@@ -60,14 +61,20 @@ class Pair:
         self.a = [b""] * self.encoding.n_vocab
         for token in self.encoding.token_byte_values():
             self.a[self.encoding.encode_single_token(token)] = token
-        pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
-        self.b = [bytes([int(x[1], 16)]) if (x := BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
+        names = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
+        self.b = [bytes([int(x[1], 16)]) if (x := BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in names]
         self.words = Words(self.processor, self.b)
         self.length_a, self.length_b = (np.array([len(x) for x in side], np.int64) for side in (self.a, self.b))
         ids_a, ids_b = self._by_bytes(self.a), self._by_bytes(self.b)
         pairs = {(i, k) for i, x in enumerate(self.a) for at in range(len(x)) for k in ids_b.get(x[at:], ())}
         pairs |= {(i, k) for k, x in enumerate(self.b) for at in range(len(x)) for i in ids_a.get(x[at:], ())}
-        self.codes = np.array(sorted(i * len(self.b) + k for i, k in pairs), np.int64)
+        self.single = np.array([p.startswith("<0x") and len(x) == 1 for p, x in zip(names, self.b)])  # a letter may have a piece too
+        begins = np.cumsum([0, *self.length_a + 1, *self.length_b + 1])
+        self.begin_a, self.begin_b = begins[: len(self.a)], begins[len(self.a) : -1]
+        self.linked_a, self.linked_b = np.full((2, begins[-1]), -1)
+        ids = np.array(list(pairs)).T
+        slots = self.slots(*ids)
+        self.linked_a[slots], self.linked_b[slots] = ids
         # Ids as text, with what may follow them: within a group, and at the end of its side.
         self.text = np.array([f"{i}{end}" for ids, ends in ((self.a, ",|"), (self.b, ",;")) for end in ends for i in range(len(ids))], object)
 
@@ -78,6 +85,11 @@ class Pair:
             found.setdefault(token, []).append(i)
         return found
 
+    def slots(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The slots of linked ids."""
+        size_a, size_b = self.length_a[a], self.length_b[b]
+        return np.where(size_b <= size_a, self.begin_a[a] + np.where(self.single[b], 0, size_b), self.begin_b[b] + size_a)
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of A (of a space and the text) and of B, which adds that space itself; none if B loses a byte."""
         b = np.frombuffer(b"".join(map(self.words.__getitem__, WORD.findall(" " + text))), "<i4")
@@ -118,7 +130,6 @@ def align_batch(pair: Pair, texts: list[str]) -> dict[str, list | np.ndarray]:
     at_a, at_b = met["a"].to_numpy(), met["b"].to_numpy()
     together = end_a[at_a] == end_b[at_b]
     last_a, last_b = np.sort(at_a[together]), np.sort(at_b[together])  # the last tokens of each group, in order
-    code = a["id"].to_numpy()[last_a] * len(pair.b) + b["id"].to_numpy()[last_b]
     ends_a, ends_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
     ends_a[last_a] = ends_b[last_b] = 1
     # In the written form a group's tokens of A come before those of B, and both before the next group.
@@ -132,7 +143,7 @@ def align_batch(pair: Pair, texts: list[str]) -> dict[str, list | np.ndarray]:
     return {
         "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
         "groups": ["".join(written[i:j].tolist())[:-1] for i, j in zip(cuts, cuts[1:])],
-        "links": np.searchsorted(pair.codes, code),
+        "links": pair.slots(a["id"].to_numpy()[last_a], b["id"].to_numpy()[last_b]),
     }
 
 
@@ -143,8 +154,8 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     ``doc_id``, ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``groups`` and ``links``.
 
     Wherever tokens of both end at the same byte, a group ends. ``groups`` lists the ids of each, as in
-    ``a1,a2|b1;a3|b2,b3``. ``links`` has an entry for every two tokens that end together, in text order: the place
-    of their ids in ``Pair.codes``, as a little-endian 32-bit integer. A sees a space before the text, as B adds one. Texts that are null or
+    ``a1,a2|b1;a3|b2,b3``. ``links`` has an entry for every two tokens that end together, in text order: the slot
+    of their ids in ``Pair``, as a little-endian 32-bit integer. A sees a space before the text, as B adds one. Texts that are null or
     empty, or that a tokenizer doesn't keep byte for byte, have no tokens. Strings of special tokens are plain
     text. Repeated rows get equal results; an empty table gives no rows.
     """
@@ -178,18 +189,18 @@ def linked(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]].view("<i4"), (offsets - offsets[0]) // 4
 
 
-def link_counts(aligned: DataFrame, n_codes: int) -> np.ndarray:
+def link_counts(aligned: DataFrame, n_slots: int) -> np.ndarray:
     """How often each pair of ids is linked in all texts; as many numbers as the vocabularies allow pairs."""
 
     def count(batches):
-        total = np.zeros(n_codes, np.int64)
+        total = np.zeros(n_slots, np.int64)
         for batch in batches:
-            total += np.bincount(linked(batch.column(0))[0], minlength=n_codes)
+            total += np.bincount(linked(batch.column(0))[0], minlength=n_slots)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["pair", "n"])
 
     summed = aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(n_codes, np.int64)
+    counts = np.zeros(n_slots, np.int64)
     counts[summed["pair"].to_numpy()] = summed["n"].to_numpy()
     return counts
 
@@ -204,11 +215,10 @@ def common_links(aligned: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     ``aligned``, or the part of ``align_tokens``'s result that is of use, is read twice and should be a stored table.
     """
     pair = tokenizers(ranks, model)
-    counts = link_counts(aligned, len(pair.codes))
-    of_b = pair.codes % len(pair.b)
-    most = np.zeros(len(pair.b), np.int64)
-    np.maximum.at(most, of_b, counts)
-    shared = aligned.sparkSession.sparkContext.broadcast((counts, counts == most[of_b]))  # a number for each possible pair
+    counts = link_counts(aligned, len(pair.linked_b))
+    most = np.zeros(len(pair.b) + 1, np.int64)
+    np.maximum.at(most, pair.linked_b, counts)
+    shared = aligned.sparkSession.sparkContext.broadcast((counts, counts == most[pair.linked_b]))  # a number for each possible pair
 
     @F.arrow_udf("n_best long, count_sum long")
     def rate(links: pa.Array) -> pa.Array:
