@@ -101,3 +101,39 @@ def port_year_change(before: DataFrame, after: DataFrame, zones: DataFrame, year
     return vessels.groupBy(*PORT).agg(
         *[F.sum(f"in_{year}").alias(f"vessels_{year}") for year in years], F.sum(first * last).alias("vessels_both")
     )
+
+
+def port_occupancy(stays: DataFrame) -> DataFrame:
+    """Vessels at each port per UTC day: how many in all, how many at once at most and since when, and their hours.
+
+    A stay covers every moment from arrival to departure, both included. Arrivals and departures are
+    added up within each hour and then across the hours of a day, so that no task orders all of a busy port's year.
+    """
+    day = F.explode(F.sequence(F.to_date("arrived_at"), F.to_date("left_at"))).alias("event_date")
+    midnight, next_midnight = (F.date_add("event_date", n).cast("timestamp") for n in (0, 1))
+    parts = stays.select(*PORT, "mmsi", "arrived_at", "left_at", day).select(
+        *PORT, "event_date", "mmsi", F.greatest("arrived_at", midnight).alias("since"),
+        F.when(F.col("left_at") < next_midnight, F.col("left_at")).alias("left_at"), next_midnight.alias("next"),
+    )
+    came = F.struct(F.col("since").alias("at"), F.lit(0).alias("leaves"))
+    went = F.when(F.col("left_at").isNotNull(), F.struct(F.col("left_at").alias("at"), F.lit(1).alias("leaves")))
+    hours = _hours("since", "until")
+    events = (
+        parts.withColumn("until", F.coalesce("left_at", "next"))
+        .select(*PORT, "event_date", "mmsi", hours.alias("hours"), F.explode(F.array_compact(F.array(came, went))).alias("event"))
+        .select(*PORT, "event_date", "mmsi", "hours", "event.*")
+        .withColumn("hour", F.hour("at")).withColumn("change", 1 - 2 * F.col("leaves"))
+    )
+    port_day = [*PORT, "event_date"]
+    net = events.groupBy(*port_day, "hour").agg(F.sum("change").alias("net"))
+    earlier = Window.partitionBy(*port_day).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    net = net.select(*port_day, "hour", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
+    # All who come at a moment count before anyone who leaves then.
+    so_far = F.sum("change").over(Window.partitionBy(*port_day, "hour").orderBy("at", "leaves").rangeBetween(Window.unboundedPreceding, 0))
+    present = events.withColumn("so_far", so_far).where("leaves = 0").join(net, [*port_day, "hour"])
+    fullest = F.min(F.struct((-F.col("before") - F.col("so_far")).alias("n"), "at"))
+    return present.groupBy(*port_day).agg(
+        F.count_distinct("mmsi").alias("n_vessels"), fullest.alias("peak"), F.sum("hours").alias("vessel_hours")
+    ).select(
+        *port_day, "n_vessels", (-F.col("peak.n")).alias("peak_vessels"), F.col("peak.at").alias("peak_at"), "vessel_hours"
+    )
