@@ -7,10 +7,9 @@ published score is that value minus its 98.5th percentile on the training
 sample (contamination 0.015), so ``score > 0`` marks about 1.5 % of the
 training rows and higher means rarer.
 
-All days to be scored go through one plan. A day's training sample is capped
-at 30,000 rows by the recipe, so one task grows that day's forest; different
-days grow in parallel. Scoring pairs each day's rows, in slices, with that
-day's model.
+All days to be scored go through one plan. Each tree is grown by a task's group of
+its own, from the rows picked for it. Scoring pairs slices of a day's rows, of a fixed
+size at most, with that day's model.
 """
 
 from __future__ import annotations
@@ -26,7 +25,8 @@ from pyspark.sql import types as T
 
 from wakeline.operators.incremental import RECIPE
 from wakeline.operators.tracks import with_model_inputs
-from wakeline.schemas import ANOMALIES, struct
+from wakeline.schemas import ANOMALIES
+from wakeline.session import written
 
 TRAIN_DAYS = 14
 SAMPLE_CAP = 30_000
@@ -163,15 +163,10 @@ def average_path(n: float) -> float:
 
 
 NODE_FIELDS = {"tree": "int", "node": "int", "feature": "int", "threshold": "double", "left": "int", "right": "int", "size": "bigint"}
-# A fitted forest is one row: what scoring needs besides the nodes, and each node field as an array.
-FOREST = "scored_day date, psi int, offset double, p99 double, " + ", ".join(f"`{n}` array<{t}>" for n, t in NODE_FIELDS.items())
 MODEL_COLUMNS = ["model_version", "fingerprint", "cutoff", "n_rows", "psi", "offset", "p99", *NODE_FIELDS]
-SCORED = (
-    "event_date date, mmsi string, n_positions bigint, mean_sog double, leg_speed double, speed_gap double, "
-    "score double, model_version string"
-)
-# Slices of a scored day's rows; each gets a copy of the day's model (under 2 MB).
-SCORE_SLICES = 4
+TREE = "scored_day date, psi int, tree int, " + ", ".join(f"`{n}` array<{t}>" for n, t in NODE_FIELDS.items() if n != "tree")
+# Rows of a day that are scored together, with one copy of the day's model (under 2 MB).
+SLICE_ROWS = 20_000
 
 
 def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
@@ -223,32 +218,75 @@ def isolation_scores(x: np.ndarray, nodes: pd.DataFrame, psi: int) -> np.ndarray
     return np.where(np.isnan(x).any(axis=1), np.nan, score)
 
 
+def picked_rows(complete: DataFrame, n_trees: int, seed: int) -> DataFrame:
+    """The rows that each tree is grown on: ``psi`` = min(256, n) different ones of its day, with their ``tree``.
+
+    A day's sample is capped by the recipe, so numbering its rows takes one bounded window.
+    """
+    numbered = complete.withColumn("_at", F.row_number().over(Window.partitionBy("scored_day").orderBy("event_date", "mmsi")) - 1)
+
+    @F.pandas_udf("array<int>")
+    def pick(n: pd.Series, tree: pd.Series) -> pd.Series:
+        return pd.Series([np.random.default_rng([seed, t]).choice(k, min(MAX_SUBSAMPLE, k), replace=False) for k, t in zip(n, tree)])
+
+    trees = numbered.groupBy("scored_day").agg(F.count(F.lit(1)).alias("_n")).select(
+        "scored_day", "_n", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
+    )
+    return trees.select("scored_day", "tree", F.explode(pick("_n", "tree")).alias("_at")).join(numbered, ["scored_day", "_at"])
+
+
 def fit_isolation_forests(inputs: DataFrame, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
     """One forest per ``scored_day``, grown on that day's complete model inputs.
 
-    Each tree takes psi = min(256, n) different rows. ``offset`` is the 98.5th
-    percentile of the training scores and ``p99`` the plain speed rule.
+    Trees grow apart from each other, grouped by (day, tree); the same seed gives the same nodes however the
+    work is divided. ``offset`` is the 98.5th percentile of the training scores and ``p99`` the plain speed rule.
     """
 
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+    def grow(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["event_date", "mmsi"])
-        x = rows[FEATURES].to_numpy(dtype=float)
-        psi = min(MAX_SUBSAMPLE, len(x))
-        depth = math.ceil(math.log2(max(psi, 2)))
-        nodes = []
-        for tree in range(n_trees):
-            rng = np.random.default_rng([seed, tree])
-            picked = x[rng.choice(len(x), psi, replace=False)]
-            nodes += [(tree, *node) for node in _grow_tree(picked, rng, depth)]
-        nodes = pd.DataFrame(nodes, columns=list(NODE_FIELDS))
-        offset = np.percentile(isolation_scores(x, nodes, psi), 100 * (1 - CONTAMINATION))
-        return pd.DataFrame([{
-            "scored_day": rows["scored_day"].iloc[0], "psi": psi, "offset": offset,
-            "p99": np.percentile(rows["mean_sog"], 99), **{c: nodes[c].to_numpy() for c in NODE_FIELDS},
-        }])
-
-    complete = inputs.where("complete").select("scored_day", "event_date", "mmsi", "mean_sog", *FEATURES)
-    return complete.groupBy("scored_day").applyInPandas(fit, FOREST)
+        tree, psi = int(rows["tree"].iloc[0]), len(rows)
+        nodes = _grow_tree(rows[FEATURES].to_numpy(dtype=float), np.random.default_rng([seed, tree, 1]), math.ceil(math.log2(max(psi, 2))))
+        columns = dict(zip(["node", "feature", "threshold", "left", "right", "size"], zip(*nodes)))
+        return pd.DataFrame([{"scored_day": rows["scored_day"].iloc[0], "psi": psi, "tree": tree, **columns}])
+
+    complete = written(inputs.where("complete").select("scored_day", "event_date", "mmsi", "mean_sog", *FEATURES), "training-inputs")
+    trees = picked_rows(complete, n_trees, seed).groupBy("scored_day", "tree").applyInPandas(grow, TREE)
+    each = F.sort_array(F.collect_list(F.struct("tree", *[c for c in NODE_FIELDS if c != "tree"])))
+    joined = lambda c: F.flatten(F.transform("trees", lambda t: F.array_repeat(t[c], F.size(t["node"])) if c == "tree" else t[c]))
+    forests = trees.groupBy("scored_day").agg(F.first("psi").alias("psi"), each.alias("trees")).select(
+        "scored_day", "psi", *[joined(c).alias(c) for c in NODE_FIELDS]
+    )
+    forests = written(forests, "forests")
+    trained = isolation_scored(complete, "scored_day", forests.withColumn("model_version", F.lit("")))
+    limits = trained.groupBy("scored_day").agg(
+        F.percentile("score", F.lit(1 - CONTAMINATION)).alias("offset"), F.percentile("mean_sog", F.lit(0.99)).alias("p99")
+    )
+    return forests.join(limits, "scored_day")
+
+
+def isolation_scored(rows: DataFrame, day: str, models: DataFrame) -> DataFrame:
+    """``rows`` with the ``score`` that the model of their ``day`` gives them, and its ``model_version``; null without a model.
+
+    A day is cut into as many slices as its rows need, so that no group outgrows a task's memory.
+    """
+    sizes = rows.groupBy(day).agg((F.floor(F.count(F.lit(1)) / SLICE_ROWS) + 1).alias("_slices"))
+    sliced = rows.join(sizes, day).withColumn("_slice", F.pmod(F.xxhash64("event_date", "mmsi"), "_slices")).drop("_slices")
+    copies = models.join(sizes.withColumnRenamed(day, "scored_day"), "scored_day").withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_slices") - 1))
+    )
+    schema = T.StructType([*rows.schema.fields, T.StructField("score", T.DoubleType()), T.StructField("model_version", T.StringType())])
+    names = schema.fieldNames()
+
+    def score(part: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        part = part.assign(score=np.nan, model_version=None)
+        if len(model) and len(part):
+            m = model.iloc[0]
+            nodes = pd.DataFrame({c: m[c] for c in NODE_FIELDS})
+            part["score"] = isolation_scores(part[FEATURES].to_numpy(dtype=float), nodes, m["psi"])
+            part["model_version"] = m["model_version"]
+        return part[names]
+
+    return sliced.groupBy(day, "_slice").cogroup(copies.groupBy("scored_day", "_slice")).applyInPandas(score, schema)
 
 
 def fitted_models(samples: DataFrame, fingerprints: DataFrame) -> DataFrame:
@@ -277,20 +315,9 @@ def score_vessel_days(features: DataFrame, days: DataFrame, models: DataFrame) -
     """
     today = with_model_inputs(
         features.join(days.select(F.col("scored_day").alias("event_date")), "event_date", "left_semi")
-    ).withColumn("_slice", F.pmod(F.xxhash64("mmsi"), F.lit(SCORE_SLICES)).cast("int"))
-    copies = models.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SCORE_SLICES - 1))))
-    names = struct(SCORED).fieldNames()
-
-    def score(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.assign(score=np.nan, model_version=None)
-        if len(model) and len(rows):
-            m = model.iloc[0]
-            nodes = pd.DataFrame({c: m[c] for c in NODE_FIELDS})
-            rows["score"] = isolation_scores(rows[FEATURES].to_numpy(dtype=float), nodes, m["psi"]) - m["offset"]
-            rows["model_version"] = m["model_version"]
-        return rows[names]
-
-    scored = today.groupBy("event_date", "_slice").cogroup(copies.groupBy("scored_day", "_slice")).applyInPandas(score, SCORED)
+    ).select("event_date", "mmsi", "n_positions", "mean_sog", "leg_speed", "speed_gap", *FEATURES)
+    offsets = models.select(F.col("scored_day").alias("event_date"), "offset")
+    scored = isolation_scored(today, "event_date", models).join(offsets, "event_date", "left").withColumn("score", F.col("score") - F.col("offset"))
     return label_status(scored, F.col("model_version").isNotNull()).select(*ANOMALIES.fieldNames())
 
 
@@ -331,7 +358,7 @@ def scoring_coverage(features: DataFrame) -> DataFrame:
         .otherwise(F.lit(STATUS_EVALUATED))
     )
     return (
-        features.join(F.broadcast(hist), "event_date")
+        features.join(hist, "event_date")
         .groupBy("event_date", status.alias("status"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )

@@ -370,7 +370,7 @@ def label_vessel_types(pos: DataFrame, catalog: DataFrame) -> DataFrame:
     names = catalog.where(F.col("type_code").between(1, 99)).select(
         F.col("type_code").alias("vessel_type"), "type_name"
     )
-    return counts.join(F.broadcast(names), "vessel_type", "left").select(
+    return counts.join(names, "vessel_type", "left").select(
         "vessel_type",
         F.coalesce(F.col("type_name"), F.lit("unknown")).alias("type_name"),
         "positions",

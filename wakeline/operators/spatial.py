@@ -1,7 +1,7 @@
 """Spatial products: grid cells, port zones, port presence, cell-hour traffic.
 
 Proximity is an equi-join on H3 cell ids: each port is expanded once to its
-resolution-7 cell and first ring (a fixed-size table, broadcast), and each
+resolution-7 cell and first ring (a small table), and each
 position is indexed to its own cell; no distance is ever computed pairwise.
 """
 
@@ -51,12 +51,12 @@ def port_zones(ports: DataFrame) -> DataFrame:
 def port_presence(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Per (day, vessel, port, country): fixes inside the port's zone, first and last time.
 
-    The zone table has a fixed size (ports x 7 cells), so it is broadcast and
+    The zone table is small (ports x 7 cells), so Spark broadcasts it and
     the validated rows never shuffle for the join; the aggregation shuffles
     on its own key with map-side partial aggregation.
     """
     cells = with_cell7(silver.select("event_date", "mmsi", "base_date_time", "lat", "lon"), "cell")
-    joined = cells.join(F.broadcast(zones), "cell")
+    joined = cells.join(zones, "cell")
     return joined.groupBy("event_date", "mmsi", "port", "country").agg(
         F.count(F.lit(1)).alias("n_positions"),
         F.min("base_date_time").alias("first_ts"),
@@ -87,7 +87,7 @@ def top_cells(cells: DataFrame, k: int = 10) -> DataFrame:
 def hot_cells_with_ports(top: DataFrame, ports: DataFrame) -> DataFrame:
     """Busiest cells left-joined to ports in the same resolution-8 cell (ports: fixed size)."""
     port_cells = with_cell8(ports).select("cell", "port_id", "port", "country")
-    return top.join(F.broadcast(port_cells), "cell", "left").select(
+    return top.join(port_cells, "cell", "left").select(
         "cell", "positions", "port_id", "port", "country"
     )
 

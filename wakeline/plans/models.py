@@ -1,4 +1,4 @@
-"""Model jobs: the forest grown for a day and the version registry decision."""
+"""Model jobs on the registry in the session's shared folder, the same kind that the daily job keeps in its lake."""
 
 from __future__ import annotations
 
@@ -8,53 +8,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators import anomaly as A
-from wakeline.plans.scoring import SCORED_DAY, day_model
+from wakeline.plans.scoring import SCORED_DAY, one_day
 from wakeline.plans.tracks import speed_features
-from wakeline.session import ship_package, written
+from wakeline.session import fresh_dir, shared_root, ship_package, written
+from wakeline.streaming import pipeline as PL
 
 
-def isolation_forest_fit(
-    spark: SparkSession, data_dir: str, day: str | dt.date = SCORED_DAY
-) -> DataFrame:
-    """The forest grown on a day's training sample: stored as a model, returned as its nodes."""
+def shared_registry(spark: SparkSession) -> PL.Lake:
+    """A lake for models alone; jobs of later sessions with the same shared folder find them again."""
+    return PL.Lake(shared_root(spark), registry=shared_root(spark) + "/model-registry")
+
+
+def _models(spark: SparkSession, data_dir: str, days: DataFrame) -> DataFrame:
+    ship_package(spark)
     features = written(speed_features(spark, data_dir), "features")
-    return A.forest_nodes(written(day_model(features, day), "model"))
+    run = fresh_dir(spark, "run").rsplit("-", 1)[-1]
+    return PL.models_for(spark, features, days, shared_registry(spark), run)
 
 
-def model_versions(spark: SparkSession, data_dir: str, days: list[str]) -> DataFrame:
-    """Registry rows for the given scored days: fingerprint, version, cutoff, sample size.
+def isolation_forest_fit(spark: SparkSession, data_dir: str, day: str | dt.date = SCORED_DAY) -> DataFrame:
+    """The nodes of the forest for a day, from the registry; it is trained and stored there if its sample is new."""
+    return A.forest_nodes(_models(spark, data_dir, one_day(spark, day)))
 
-    A day whose sample fingerprint matches an earlier day reuses that day's
-    version; the current model is the one with the latest cutoff so far, so a
-    backfill of an older day never moves it backwards.
+
+def model_version_choice(spark: SparkSession, data_dir: str, day: str | dt.date = SCORED_DAY) -> DataFrame:
+    """Which model each day up to ``day`` uses, for fifteen days, and whether it was reused.
+
+    A sample seen before, in this run or an earlier one, reuses the stored version. ``current_model`` is the one in use
+    after the run; only a day that isn't before the one it was last chosen for can change it. Days without enough history have no model.
     """
-    ship_package(spark)
-    scored = spark.createDataFrame([(dt.date.fromisoformat(str(d)),) for d in days], "scored_day date")
-    samples = A.training_samples(written(speed_features(spark, data_dir), "features"), scored)
-    nothing = F.sha2(F.lit(A.RECIPE + "\n"), 256)
-    reg = scored.join(A.sample_fingerprints(samples), "scored_day", "left").select(
-        F.col("scored_day").alias("event_date"), F.coalesce("fingerprint", nothing).alias("fingerprint"),
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-    )
-    first_use = Window.partitionBy("fingerprint").orderBy("event_date")
-    reg = reg.withColumn(
-        "model_version",
-        F.when(
-            F.col("n_rows") >= A.MIN_TRAINING_ROWS,
-            F.concat(F.lit("if-"), F.substring(F.first("fingerprint").over(first_use), 1, 16)),
-        ),
-    ).withColumn("reused", F.row_number().over(first_use) > 1)
-    order = Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
-    return reg.withColumn(
-        "current_model",
-        F.max_by(F.col("model_version"), F.when(F.col("model_version").isNotNull(), F.col("event_date"))).over(order),
-    )
-
-
-def model_version_choice(
-    spark: SparkSession, data_dir: str, day: str | dt.date = SCORED_DAY
-) -> DataFrame:
-    """Version decision for the scored day and the fourteen days before it."""
-    end = dt.date.fromisoformat(str(day))
-    days = [(end - dt.timedelta(days=n)).isoformat() for n in range(14, -1, -1)]
-    return model_versions(spark, data_dir, days)
+    end = F.lit(day).cast("date")
+    days = spark.range(15).select(F.date_sub(end, (14 - F.col("id")).cast("int")).alias("scored_day"))
+    used = _models(spark, data_dir, days)
+    first = F.row_number().over(Window.partitionBy("fingerprint").orderBy("scored_day")) == 1
+    chosen = used.select("scored_day", "fingerprint", "model_version", (~(F.col("trained") & first)).alias("reused"))
+    now = PL.current_model(spark, shared_registry(spark))
+    current = F.lit(None).cast("string") if now is None else F.lit(now.first()["model_version"])
+    return days.join(chosen, "scored_day", "left").withColumnRenamed("scored_day", "event_date").withColumn("current_model", current)

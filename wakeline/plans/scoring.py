@@ -38,8 +38,8 @@ def day_model(features: DataFrame, day: str | dt.date) -> DataFrame:
     """The model for one scored day as a registry row; empty without enough history."""
     spark = features.sparkSession
     ship_package(spark)
-    samples = A.training_samples(features, one_day(spark, day))
-    return A.fitted_models(samples, A.sample_fingerprints(samples))
+    samples = written(A.training_samples(features, one_day(spark, day)), "samples")
+    return written(A.fitted_models(samples, A.sample_fingerprints(samples)), "model")
 
 
 def one_day(spark: SparkSession, day: str | dt.date) -> DataFrame:

@@ -14,7 +14,9 @@ from wakeline.operators import tracks as TR
 from wakeline.plans.profiling import _raw
 from wakeline.plans.refine import validated_positions
 from wakeline.plans.scoring import score_day
-from wakeline.session import use_utc, written
+from wakeline.schemas import PORTS
+from wakeline.session import shared_root, use_utc, written
+from wakeline.sources import files
 from wakeline.sources.tables import read_table
 
 # Default day of the dashboard jobs.
@@ -38,8 +40,10 @@ def ports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def port_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The port table, written to the shared folder and read back."""
-    return written(ports(spark, data_dir), "ports")
+    """Replace the port table in the session's shared folder by the current index, and return it."""
+    path = shared_root(spark) + "/ports"
+    files.replace_table(ports(spark, data_dir), path)
+    return files.read_current(spark, path, PORTS)
 
 
 def hot_cells_with_ports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,5 +106,3 @@ def gold_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         S.port_presence(silver, port_zones(spark, data_dir)),
         S.cell_hour_traffic(silver),
     )
-
-
