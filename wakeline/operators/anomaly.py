@@ -250,7 +250,10 @@ def fit_isolation_forests(inputs: DataFrame, n_trees: int = N_TREES, seed: int =
         return pd.DataFrame([{"scored_day": rows["scored_day"].iloc[0], "psi": psi, "tree": tree, **columns}])
 
     complete = written(inputs.where("complete").select("scored_day", "event_date", "mmsi", "mean_sog", *FEATURES), "training-inputs")
-    trees = picked_rows(complete, n_trees, seed).groupBy("scored_day", "tree").applyInPandas(grow, TREE)
+    # The rows are few but each tree takes a while, so they are dealt to all cores whatever their size.
+    cores = inputs.sparkSession.sparkContext.defaultParallelism
+    picked = picked_rows(complete, n_trees, seed).repartition(2 * cores, "scored_day", "tree")
+    trees = picked.groupBy("scored_day", "tree").applyInPandas(grow, TREE)
     each = F.sort_array(F.collect_list(F.struct("tree", *[c for c in NODE_FIELDS if c != "tree"])))
     joined = lambda c: F.flatten(F.transform("trees", lambda t: F.array_repeat(t[c], F.size(t["node"])) if c == "tree" else t[c]))
     forests = trees.groupBy("scored_day").agg(F.first("psi").alias("psi"), each.alias("trees")).select(

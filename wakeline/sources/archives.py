@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import csv
 import io
+import tempfile
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from typing import IO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +31,7 @@ AUDIT_SCHEMA = struct(
 _TEXT_SCHEMA = struct(", ".join(f"{n} string" for n, _, _ in REPORT_FIELDS) + ", source_file string")
 _CHUNK = 1 << 20
 _BATCH_ROWS = 50_000
+_IN_MEMORY = 64 << 20  # larger members wait on the task's own disk
 
 
 def _csv_members(zf: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
@@ -41,31 +45,31 @@ def _csv_members(zf: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return out
 
 
-def _member_intact(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
-    """Decompresses the whole member; the CRC is checked by the reader at the end."""
+def _unpacked(zf: zipfile.ZipFile, info: zipfile.ZipInfo, out: IO[bytes] | None) -> bool:
+    """Decompresses a whole member, into ``out`` if given; whether its CRC and length are as declared."""
     try:
         size = 0
-        with zf.open(info) as fh:
-            while True:
-                chunk = fh.read(_CHUNK)
-                if not chunk:
-                    break
+        with zf.open(info) as member:
+            while chunk := member.read(_CHUNK):
                 size += len(chunk)
+                if out:
+                    out.write(chunk)
         return size == info.file_size
     except Exception:  # corrupt data, bad CRC, truncated stream
         return False
 
 
-def audit_one(path: str, content: bytes) -> dict:
+def audit_one(path: str, content: bytes, out: IO[bytes] | None = None) -> dict:
+    """The audit of one archive. Its only CSV member goes to ``out`` on the way and may be used if the archive is valid."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         infos = zf.infolist()
     except Exception:  # not a ZIP: the central directory does not parse
         return dict(path=path, is_zip=False, crc_ok=None, csv_members=None, declared_bytes=None,
                     valid=False, cause="not_zip")
-    crc_ok = all(_member_intact(zf, i) for i in infos if not i.is_dir())
     members = _csv_members(zf)
     n = len(members)
+    crc_ok = all([_unpacked(zf, i, out if n == 1 and i is members[0] else None) for i in infos if not i.is_dir()])
     cause = None if crc_ok and n == 1 else (
         "bad_crc" if not crc_ok else ("no_csv" if n == 0 else "many_csv")
     )
@@ -89,27 +93,20 @@ def audit_archives(archives: DataFrame) -> DataFrame:
 
 
 def _rows_of(path: str, content: bytes) -> Iterator[pd.DataFrame]:
-    if not audit_one(path, content)["valid"]:
-        return
-    zf = zipfile.ZipFile(io.BytesIO(content))
-    info = _csv_members(zf)[0]
-    if info.file_size == 0:
-        return
-    with zf.open(info) as raw:
-        reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline=""))
+    """The member's rows as text. They wait in a spooled file until all checks have passed, so it is decompressed once."""
+    with tempfile.SpooledTemporaryFile(max_size=_IN_MEMORY) as member:
+        if not audit_one(path, content, member)["valid"]:
+            return
+        member.seek(0)
+        reader = csv.reader(io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline=""))
         header = next(reader, None)
         if header is None:
             return
         pos = {h.strip().lower(): n for n, h in enumerate(header)}
         order = [pos.get(h.lower(), n) for n, h in enumerate(CSV_HEADER)]
-        buf = []
-        for rec in reader:
-            buf.append([rec[i] if i < len(rec) else None for i in order] + [path])
-            if len(buf) >= _BATCH_ROWS:
-                yield pd.DataFrame(buf, columns=_TEXT_SCHEMA.fieldNames())
-                buf = []
-        if buf:
-            yield pd.DataFrame(buf, columns=_TEXT_SCHEMA.fieldNames())
+        while part := list(islice(reader, _BATCH_ROWS)):
+            rows = [[rec[i] if i < len(rec) else None for i in order] + [path] for rec in part]
+            yield pd.DataFrame(rows, columns=_TEXT_SCHEMA.fieldNames())
 
 
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,7 +157,7 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 
 def land_members(archives: DataFrame, landing: str) -> None:
     """Write the CSV members of all valid archives to a landing folder, each line with its archive's path."""
-    _member_fields(archives).write.options(**_CSV, maxRecordsPerFile=1_000_000).csv(landing)
+    _member_fields(archives).write.mode("append").options(**_CSV, maxRecordsPerFile=1_000_000).csv(landing)
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
@@ -168,6 +165,11 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.schema(_TEXT_SCHEMA).options(**_CSV, multiLine=True).csv(landing)
 
 
+def stream_landed(spark: SparkSession, landing: str) -> DataFrame:
+    """The same lines as a stream, for jobs that take up each file once."""
+    return spark.readStream.schema(_TEXT_SCHEMA).options(**_CSV, multiLine=True).csv(landing)
+
+
 def parse_losses(fields: DataFrame) -> DataFrame:
     """Per typed column: filled fields, those that no value of the type can be read from, files with any, an example."""
     typed = {n: t for n, t, _ in REPORT_FIELDS if t != T.StringType()}
