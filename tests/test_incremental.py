@@ -101,4 +101,13 @@ def test_stored_models_are_reused_and_find_the_racing_vessel(spark):
     assert spark.read.parquet(lake.path("models")).count() == 1
     PL.models_for(spark, features, days[1], lake, "c")
     assert spark.read.parquet(lake.path("models")).count() == 2
-    assert PL.current_model(spark, lake).first().cutoff == last
+    assert PL.current_model(spark, lake).first().scored_day == last  # the earlier day came later and changed nothing
+
+
+def test_a_later_day_makes_a_stored_model_current(spark):
+    lake = PL.Lake(fresh_dir(spark, "lake"))
+    day = lambda n: T0.date() + dt.timedelta(days=n)
+    used = lambda n, model: spark.createDataFrame([(day(n), model)], "scored_day date, model_version string")
+    for n, model, now in ((5, "old", "old"), (7, "new", "new"), (6, "backfill", "new"), (8, "old", "old")):
+        PL.advance_current_model(spark, used(n, model), lake)
+        assert PL.current_model(spark, lake).first().model_version == now
