@@ -113,10 +113,13 @@ def _tokens(ids: list[np.ndarray], lengths: np.ndarray) -> pd.DataFrame:
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """All pairs of tokens (``a``, ``b``) that share bytes: one of them begins inside the other."""
-    keys = ["start", "doc", "token"]
-    begins_a = pd.merge_asof(a[keys], b[keys], on="start", by="doc")[["token_x", "token_y"]].set_axis(["a", "b"], axis=1)
-    begins_b = pd.merge_asof(b[keys], a[keys], on="start", by="doc")[["token_y", "token_x"]].set_axis(["a", "b"], axis=1)
+    """All pairs of tokens (``a``, ``b``) that share bytes: one of them begins inside the other.
+
+    ``start`` counts on through all texts of the batch, so it tells the document too.
+    """
+    keys = ["start", "token"]
+    begins_a = pd.merge_asof(a[keys], b[keys], on="start")[["token_x", "token_y"]].set_axis(["a", "b"], axis=1)
+    begins_b = pd.merge_asof(b[keys], a[keys], on="start")[["token_y", "token_x"]].set_axis(["a", "b"], axis=1)
     together = a["start"].to_numpy()[begins_b["a"]] == b["start"].to_numpy()[begins_b["b"]]  # these are in both
     return pd.concat([begins_a, begins_b[~together]], ignore_index=True)
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from wakeline.session import shared_root
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the session's shared folder and read it back.
 
     Later reads neither recompute it nor depend on any executor's disk.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
