@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,31 +18,31 @@ BITS = 15  # a byte trigram falls into one of 2 ** BITS features
 SWITCH = 12.0  # log-likelihood that a change of language costs
 UNKNOWN = "und"
 
-# First code points of Unicode's blocks by script, up to the next entry; "" has no letters or several scripts.
+# First code points of Unicode's blocks by script, up to the next entry. "Other" is whatever has no entry of its own.
 SCRIPTS = [
-    (0x00, ""), (0x41, "Latin"), (0x5B, ""), (0x61, "Latin"), (0x7B, ""), (0xAA, "Latin"), (0xAB, ""),
-    (0xB5, "Latin"), (0xB6, ""), (0xBA, "Latin"), (0xBB, ""), (0xC0, "Latin"), (0xD7, ""), (0xD8, "Latin"),
-    (0xF7, ""), (0xF8, "Latin"), (0x2B0, ""), (0x370, "Greek"), (0x400, "Cyrillic"), (0x530, "Armenian"),
+    (0x00, "Latin"), (0x2B0, "Other"), (0x370, "Greek"), (0x400, "Cyrillic"), (0x530, "Armenian"),
     (0x590, "Hebrew"), (0x600, "Arabic"), (0x700, "Syriac"), (0x750, "Arabic"), (0x780, "Thaana"),
     (0x7C0, "Other"), (0x900, "Devanagari"), (0x980, "Bengali"), (0xA00, "Gurmukhi"), (0xA80, "Gujarati"),
     (0xB00, "Oriya"), (0xB80, "Tamil"), (0xC00, "Telugu"), (0xC80, "Kannada"), (0xD00, "Malayalam"),
     (0xD80, "Sinhala"), (0xE00, "Thai"), (0xE80, "Lao"), (0xF00, "Tibetan"), (0x1000, "Myanmar"),
     (0x10A0, "Georgian"), (0x1100, "Hangul"), (0x1200, "Ethiopic"), (0x13A0, "Other"), (0x1780, "Khmer"),
-    (0x1800, "Other"), (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, ""), (0x2C00, "Other"),
-    (0x3000, ""), (0x3040, "Kana"), (0x3100, "Other"), (0x3400, "Han"), (0xA000, "Other"), (0xAC00, "Hangul"),
-    (0xD7B0, ""), (0xF900, "Han"), (0xFB00, ""), (0x10000, "Other"), (0x1F000, ""), (0x20000, "Han"),
+    (0x1800, "Other"), (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, "Other"), (0x3040, "Kana"), (0x3100, "Other"),
+    (0x3400, "Han"), (0xA000, "Other"), (0xAC00, "Hangul"), (0xD7FC, "Other"), (0xF900, "Han"), (0xFB00, "Latin"),
+    (0xFB13, "Armenian"), (0xFB1D, "Hebrew"), (0xFB50, "Arabic"), (0xFE00, "Other"), (0xFE70, "Arabic"), (0xFF00, "Latin"),
+    (0xFF66, "Kana"), (0xFFA0, "Hangul"), (0xFFE0, "Other"), (0x20000, "Han"),
 ]
-SCRIPT_NAMES = sorted({name for _, name in SCRIPTS if name})
+SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 
 
-def _script_bits() -> tuple[np.ndarray, np.ndarray]:
-    first = np.array([x for x, _ in SCRIPTS])
-    bits = np.array([1 << SCRIPT_NAMES.index(name) if name else 0 for _, name in SCRIPTS], np.int64)
-    return first, bits
+def _letter_bits() -> np.ndarray:
+    """The script of every code point that is a letter, as a bit; 0 for all others."""
+    points = np.arange(0x110000)
+    bits = np.array([1 << SCRIPT_NAMES.index(name) for _, name in SCRIPTS], np.int64)
+    letter = np.fromiter((unicodedata.category(chr(i))[0] == "L" for i in range(0x110000)), bool, 0x110000)
+    return np.where(letter, bits[np.searchsorted([x for x, _ in SCRIPTS], points, "right") - 1], 0)
 
 
-FIRST, SCRIPT_BITS = _script_bits()
-ASCII_BITS = SCRIPT_BITS[np.searchsorted(FIRST, np.arange(128), "right") - 1]
+LETTER_BITS = _letter_bits()
 
 
 def trigrams(data: np.ndarray) -> np.ndarray:
@@ -57,13 +58,13 @@ def word_scripts(data: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The scripts of each word's letters, as one bit for each; ``start`` begins the words."""
     bits = np.zeros(len(data), np.int64)
     plain = data < 128
-    bits[plain] = ASCII_BITS[data[plain]]
+    bits[plain] = LETTER_BITS[data[plain]]
     lead = np.flatnonzero(data >= 0xC0)
     if len(lead):
         tail = np.append(data, np.zeros(3, np.uint8)).astype(np.int64)
         b, c, d, e = data[lead].astype(np.int64), *(tail[lead + k] & 63 for k in (1, 2, 3))
         point = np.where(b < 0xE0, (b & 31) << 6 | c, np.where(b < 0xF0, (b & 15) << 12 | c << 6 | d, (b & 7) << 18 | c << 12 | d << 6 | e))
-        bits[lead] = SCRIPT_BITS[np.searchsorted(FIRST, point, "right") - 1]
+        bits[lead] = LETTER_BITS[np.minimum(point, len(LETTER_BITS) - 1)]  # broken bytes can go beyond
     return np.bitwise_or.reduceat(bits, start)
 
 

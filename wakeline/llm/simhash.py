@@ -60,8 +60,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links that join all fingerprints at most ``max_bits`` apart.
 
-    ``prints`` has distinct ``fingerprint`` values and a ``node`` for each.
-    Every fingerprint emits all variants within half the distance. Two
+    ``prints`` has distinct ``fingerprint`` values. Every one emits all variants within half the distance. Two
     fingerprints share a variant exactly if they are at most ``max_bits`` apart,
     so all that meet at a variant are linked to the first of them; at most as
     many can meet there as a fingerprint has variants.
@@ -70,19 +69,13 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         raise ValueError("max_bits must be even: both sides emit variants within half of it")
     flips = [sum(1 << i for i in c) for k in range(max_bits // 2 + 1) for c in combinations(range(64), k)]
     flips = [x - (1 << 64) if x >> 63 else x for x in flips]
-    variants = prints.select(
-        "node", "fingerprint", F.explode(F.array(*map(F.lit, flips))).alias("flip")
-    ).select("node", "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"))
-    met = Window.partitionBy("variant").orderBy("node")
+    variants = prints.select("fingerprint", F.explode(F.array(*map(F.lit, flips))).alias("flip")).select(
+        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant")
+    )
+    first = F.first("fingerprint").over(Window.partitionBy("variant").orderBy("fingerprint"))
     return (
-        variants.select(
-            "node", "fingerprint",
-            F.first("node").over(met).alias("first"), F.first("fingerprint").over(met).alias("other"),
-        )
-        .where("node != first")
-        .distinct()
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits)
-        .select("node", "first")
+        variants.select("fingerprint", first.alias("first")).where("fingerprint != first").distinct()
+        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first"))) <= max_bits)
     )
 
 
@@ -97,9 +90,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     component of the others (null if none has an id). An empty table gives no rows.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    found = connected_components(close_fingerprints(distinct, max_bits))
-    groups = distinct.join(found, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    found = connected_components(close_fingerprints(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
+    classes = stored(
+        distinct.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint-classes"
     )
+    smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = classes.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
