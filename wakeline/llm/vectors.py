@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wakeline.llm.components import connected_components
 from wakeline.llm.storage import stored
@@ -146,7 +147,7 @@ def link_blocks(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
 
 
 def in_blocks(vectors: DataFrame) -> DataFrame:
-    """Vectors with the block that each belongs to: near ones of a label together, about BLOCK of them.
+    """Vectors with a ``node`` number and the block that each belongs to: near ones of a label together, about BLOCK of them.
 
     A label's cells form around the first of MOST_CELLS fixed directions, as many
     as its size asks for. A cell that is still too large is cut by hash.
@@ -169,7 +170,8 @@ def in_blocks(vectors: DataFrame) -> DataFrame:
         F.least(F.ceil(F.count("*") / BLOCK), F.lit(MOST_CELLS)).cast("int").alias("cells")
     )
     celled = stored(
-        vectors.join(sizes, ["label", "width"]).withColumn("cell", nearest("embedding", "cells")).drop("cells"), "vector-cells"
+        vectors.join(sizes, ["label", "width"]).withColumn("cell", nearest("embedding", "cells")).drop("cells")
+        .withColumn("node", F.monotonically_increasing_id()), "vector-cells"
     )
     parts = celled.groupBy("label", "width", "cell").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("parts"))
     return celled.join(parts, ["label", "width", "cell"]).withColumn(
@@ -177,6 +179,32 @@ def in_blocks(vectors: DataFrame) -> DataFrame:
     ).drop("parts")
 
 
+def near_blocks(blocks: DataFrame, cosine: float) -> DataFrame:
+    """Pairs of blocks, each with itself too, that can hold vectors with at least that cosine.
+
+    A block lies within a radius around the mean of its vectors. Blocks whose
+    means are farther apart than both radii and the distance that ``cosine`` allows have no links.
+    """
+    key = ["label", "width", "cell", "part"]
+
+    def bounds(rows: pd.DataFrame) -> pd.DataFrame:
+        unit = unit_rows(rows["embedding"])
+        centre = unit.mean(axis=0)
+        radius = np.sqrt(((unit - centre) ** 2).sum(axis=1).max())
+        return rows[key].head(1).assign(centre=[centre], radius=radius)
+
+    schema = blocks.select(key).schema.add("centre", T.ArrayType(T.DoubleType())).add("radius", "double")
+    bounded = stored(blocks.select(*key, "embedding").groupBy(key).applyInPandas(bounds, schema), "block-bounds")
+    side = lambda x: bounded.select("label", "width", *(F.col(c).alias(f"{c}_{x}") for c in ("cell", "part", "centre", "radius")))
+    squares = F.zip_with("centre_a", "centre_b", lambda a, b: (a - b) * (a - b))
+    apart = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+    reach = F.col("radius_a") + F.col("radius_b") + float(np.sqrt(max(2 - 2 * cosine, 0))) + MARGIN
+    return (
+        side("a").join(side("b"), ["label", "width"]).where("(cell_a, part_a) <= (cell_b, part_b)").where(apart <= reach)
+        .select("label", "width", "cell_a", "part_a", "cell_b", "part_b")
+    )
+
+
 def near_vectors(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     """Links between vectors of one label whose cosine is at least ``cosine``, found exactly.
 
@@ -188,7 +216,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     are vectors of their own that share it. An empty table gives no rows.
 
     Copies are compared once. Vectors are dealt into blocks, and each pair of
-    blocks of a label is one task's work, which yields counts and a forest
+    blocks of a label that lie near enough is one task's work, which yields counts and a forest
     whose size is that of the blocks.
     """
     ship_package(embeddings.sparkSession)
@@ -197,15 +225,11 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     usable = F.coalesce(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & sound, F.lit(False))
     rows = embeddings.select("vec_id", "label", "embedding", usable.alias("usable"))
     distinct = (
-        rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        .select("node", "copies", "label", "embedding", F.size("embedding").alias("width"))
+        rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .select("first_id", "copies", "label", "embedding", F.size("embedding").alias("width"))
     )
     blocks = stored(in_blocks(distinct), "vector-blocks")
-    keys = blocks.select("label", "width", "cell", "part").distinct()
-    one = keys.select("label", "width", *(F.col(x).alias(f"{x}_a") for x in ("cell", "part")))
-    two = keys.select("label", "width", *(F.col(x).alias(f"{x}_b") for x in ("cell", "part")))
-    pairs = one.join(two, ["label", "width"]).where("(cell_a, part_a) <= (cell_b, part_b)")  # blocks, not vectors
-    sides = pairs.select(
+    sides = near_blocks(blocks, cosine).select(
         "label", "width", F.struct("label", "width", "cell_a", "part_a", "cell_b", "part_b").alias("pair"),
         F.explode(
             F.when(F.expr("(cell_a, part_a) = (cell_b, part_b)"), F.array(F.struct(F.lit(0).alias("side"), F.col("cell_a").alias("cell"), F.col("part_a").alias("part"))))
@@ -219,11 +243,13 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     )
     counts = found.groupBy("node").agg(F.sum("n_links").alias("links"))
     groups = connected_components(found.select("node", "root"))
+    smallest = blocks.select("node", "first_id").join(groups, "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = (
-        blocks.select("label", "embedding", "node", "copies").join(counts, "node", "left").join(groups, "node", "left")
+        blocks.select("label", "embedding", "node", "first_id", "copies").join(counts, "node", "left")
+        .join(groups.join(smallest, "component"), "node", "left")
         .select(
             F.col("label").alias("l"), F.col("embedding").alias("e"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "node").alias("c"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component_id", "first_id").alias("c"),
         )
     )
     linked = rows.where("usable").join(classes, (F.col("label") == F.col("l")) & (F.col("embedding") == F.col("e"))).select("vec_id", "n", "c")
