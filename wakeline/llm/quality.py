@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,8 +16,7 @@ from wakeline.session import ship_package
 
 BITS = 14  # a word's vector is shared by words whose hash begins with the same BITS bits
 DIM = 24
-PARTS = 4  # hash parts of a class, each giving at most MOST rows to the sample
-MOST = 1000
+PARTS = 4  # hash parts of a class, which give equally many rows to the sample at most
 
 
 def index_vectors() -> np.ndarray:
@@ -105,11 +105,11 @@ def _train(x: np.ndarray, y: np.ndarray, weight: np.ndarray, hidden: int = 24, s
     return values[0], values[1], values[2], float(values[3][0])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn ``quality`` (1 good, 0 bad) from at most PARTS x MOST labelled documents a class.
+def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000) -> QualityModel:
+    """Learn ``quality`` (1 good, 0 bad) from at most ``rows_per_class`` labelled documents a class.
 
-    The sample is picked by hash of ``doc_id``. Word vectors sum the index
-    vectors of neighbouring words over the sample's whole texts. A fifth of it
+    Word vectors need no labels: they sum the index vectors of neighbouring words over
+    the whole texts of all ``docs``. The labelled sample, picked by hash of ``doc_id``, is for the network. A fifth of it
     only sets the temperature. Rows without label or text teach nothing; if
     only one class is left, every score is that class's share, 1 or 0, and
     without any rows it is 0.5.
@@ -119,14 +119,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(PARTS))
     order = Window.partitionBy("quality", "part").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = known.join(docs.where("text is not null").select("doc_id"), "doc_id", "left_semi")
-    picked = ids.withColumn("part", part).withColumn("place", F.row_number().over(order)).where(F.col("place") <= MOST)
+    picked = ids.withColumn("part", part).withColumn("place", F.row_number().over(order)).where(F.col("place") <= math.ceil(rows_per_class / PARTS))
     sample = (
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-        .join(F.broadcast(picked.select("doc_id", "quality")), "doc_id")  # at most 2 x PARTS x MOST rows
+        .join(F.broadcast(picked.select("doc_id", "quality")), "doc_id")  # about rows_per_class of each class at most
         .where("text is not null")
     )
     sums = (
-        sample.select("text").mapInArrow(_context, "bucket long, total array<double>")
+        docs.where("text is not null").select(F.col("text").cast("binary")).mapInArrow(_context, "bucket long, total array<double>")
         .groupBy("bucket").agg(*(F.sum(F.col("total")[k]).alias(f"t{k}") for k in range(DIM + 1))).toPandas().to_numpy()
     )
     vectors = index_vectors()
