@@ -23,6 +23,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR, the folder with the tables, isn't set")
     return os.environ["TEST_DATA_DIR"]
 
 
