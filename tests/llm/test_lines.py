@@ -24,3 +24,12 @@ def test_groups_match_all_pairs(spark):
     together = sum(kept[a] == kept[b] for a, b in alike)
     assert together >= 0.99 * len(alike) > 500
     assert all(want <= got for want, got in zip(groups(len(texts), alike), kept))  # nothing joined that isn't linked
+
+
+def test_every_shingle_counts_for_signatures(spark):
+    """Made-up pairs of short lines, of which the second has one more character: both have only a few shingles."""
+    rng = random.Random(5)
+    short = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(short + [x + "!" for x in short])), "doc_id long, text string")
+    gone = rows(lines.duplicate_lines(docs).where("not kept"), "doc_id", "keep_doc_id")
+    assert all(d == k + 400 for d, k in gone) and len(gone) >= 0.65 * 400

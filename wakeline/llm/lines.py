@@ -13,7 +13,7 @@ from wakeline.llm.storage import stored
 SHINGLE = 5  # characters of a shingle
 MIN_SHINGLES = 4  # with fewer, one more or less is already below SIMILARITY
 BANDS, ROWS = 8, 5
-SAMPLE = 4  # one shingle in so many, by its hash, counts for signatures
+AT_ONCE = 16  # shingles that one row of the signature job holds, which saves most of the work of an aggregation for each
 SKETCHED = 32  # values of a signature that leave two bits each in its sketch
 MOST_APART = 11  # of these may differ; about 5 do at SIMILARITY, and 18 between unlike lines that share a band
 # Multiples of the golden ratio, which lie evenly over all 64-bit numbers.
@@ -21,9 +21,25 @@ MASKS = [(i * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63) for i in range(BANDS *
 SIMILARITY = 0.8
 
 
+def wide(line: Column) -> Column:
+    """The line with four bytes for every character, so that any part of it is found at once."""
+    return F.encode(line, "UTF-32")
+
+
+def last_start(line: Column) -> Column:
+    """Where the last shingle of a wide line begins, in bytes from 1."""
+    return F.greatest(F.octet_length(line) - (4 * SHINGLE - 1), F.lit(1))
+
+
+def shingle_at(line: Column, start: Column) -> Column:
+    """Hash of the SHINGLE characters of a wide line from a byte on."""
+    return F.xxhash64(F.substring(line, start, F.lit(4 * SHINGLE)))
+
+
 def shingles(line: Column) -> Column:
-    """The SHINGLE characters from every position that has as many."""
-    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    """Hashes of the different shingles of a line, from every position."""
+    each = lambda x: F.transform(F.sequence(F.lit(1), last_start(x), F.lit(4)), lambda at: shingle_at(x, at))
+    return F.array_distinct(F.flatten(F.transform(F.array(wide(line)), each)))  # as an array of one item, so that the line is widened once
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -41,24 +57,34 @@ def second_hash(text: Column) -> Column:
     return F.xxhash64(F.lit(1), text)
 
 
+def distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of the different lines."""
+    return occurrences.groupBy("key").agg(F.first("text").alias("text"))
+
+
 def shared_bands(lines: DataFrame) -> DataFrame:
-    """Lines that agree with another one in a band of their MinHash signatures.
+    """Lines that agree with another one in a band of their MinHash signatures, which every shingle counts for.
 
     ``lines`` has one row for each ``key``. Returns a row for each line and such ``band``, with a
     ``sketch`` of the whole signature and the ``first`` line of that band (its ``key`` and ``sketch``).
     """
+    starts = F.sequence(F.lit(1), last_start(F.col("wide")), F.lit(4 * AT_ONCE))
+    # Past a line's end, its last shingle is taken again, which leaves every minimum as it is.
+    hashes = [shingle_at(F.col("wide"), F.least(F.col("at") + 4 * i, F.col("last"))).alias(f"h{i}") for i in range(AT_ONCE)]
     hashed = (
-        lines.select("key", F.explode(shingles(F.col("text"))).alias("shingle")).select("key", F.xxhash64("shingle").alias("h"))
-        .where(F.col("h").bitwiseAND(F.lit(SAMPLE - 1)) == 0)
+        lines.select("key", wide(F.col("text")).alias("wide"))
+        .select("key", "wide", last_start(F.col("wide")).alias("last"), F.explode(starts).alias("at")).select("key", *hashes)
     )
     # Hashes are random, so the one nearest to a fixed mask is a random choice too, without hashing again for each mask.
-    least = [F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(MASKS)]
+    nearest = lambda mask: F.min(F.least(*(F.col(f"h{i}").bitwiseXOR(F.lit(mask)) for i in range(AT_ONCE))))
+    least = [nearest(mask).alias(f"m{i}") for i, mask in enumerate(MASKS)]
     bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
     bits = [F.shiftleft(F.shiftright(f"m{i}", 8).bitwiseAND(F.lit(3).cast("long")), 2 * i) for i in range(SKETCHED)]
     signed = hashed.groupBy("key").agg(*least).select(
         "key", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("sketch"), F.explode(F.array(*bands)).alias("band")
     )
-    in_order = Window.partitionBy("band").orderBy("key")
+    # Each band has an order of its own, so that a line meets different first ones.
+    in_order = Window.partitionBy("band").orderBy(F.xxhash64("band", "key"), "key")
     return signed.select(
         "band", "key", "sketch", F.first(F.struct("key", "sketch")).over(in_order).alias("first"), F.lead("key").over(in_order).alias("next")
     ).where("next is not null or key != first.key").drop("next")
@@ -70,18 +96,19 @@ def close(a: Column, b: Column) -> Column:
     return F.bit_count(apart.bitwiseOR(F.shiftrightunsigned(apart, 1)).bitwiseAND(F.lit(0x5555555555555555))) <= MOST_APART
 
 
-def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Those pairs of keys (``a``, ``b``) whose lines are similar, with a second hash of both."""
+    pairs = stored(pairs.distinct(), "line-pairs")
+    keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-pair-keys")
+    lines = stored(distinct_lines(occurrences.join(keys, "key", "left_semi")), "paired-lines", compression="zstd")
     side = lambda x: lines.select(F.col("key").alias(x), F.col("text").alias(f"text_{x}"))
-    both = F.struct(
-        F.array_distinct(shingles(F.col("text_a"))).alias("a"), F.array_distinct(shingles(F.col("text_b"))).alias("b")
-    )
+    both = F.struct(shingles(F.col("text_a")).alias("a"), shingles(F.col("text_b")).alias("b"))
     # As arrays of one item, so that the sets and what they share are computed once.
     sizes = F.transform(
         F.array(both), lambda x: F.struct(F.size(F.array_intersect(x["a"], x["b"])).alias("common"), (F.size(x["a"]) + F.size(x["b"])).alias("sum"))
     )
     alike = F.exists(sizes, lambda x: x["common"] >= SIMILARITY * (x["sum"] - x["common"]))
-    return pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(alike).select(
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select(
         "a", "b", second_hash(F.col("text_a")).alias("check_a"), second_hash(F.col("text_b")).alias("check_b")
     )
 
@@ -93,18 +120,18 @@ def similar_lines(occurrences: DataFrame) -> DataFrame:
     a link or two for each line, however large they are. Then lines of one band that are still in different groups are all compared.
     """
     long_enough = occurrences.where(F.length("text") >= SHINGLE + MIN_SHINGLES - 1)
-    # Read again wherever a few pairs need their texts, which Spark then sends to the lines instead of shuffling all of these.
-    lines = stored(long_enough.groupBy("key").agg(F.first("text").alias("text")), "distinct-lines", compression="zstd")
-    met = stored(shared_bands(lines), "line-bands")
+    met = stored(shared_bands(distinct_lines(long_enough)), "line-bands")
     to_first = met.where((F.col("key") != F.col("first.key")) & close(F.col("sketch"), F.col("first.sketch")))
-    links = stored(verified(to_first.select(F.col("first.key").alias("a"), F.col("key").alias("b")), lines), "line-links")
+    ends = [f(F.col("first.key"), F.col("key")) for f in (F.least, F.greatest)]
+    links = stored(verified(to_first.select(ends[0].alias("a"), ends[1].alias("b")), long_enough), "line-links")
     joined = connected_components(links.select("a", "b")).withColumnRenamed("node", "key")
     grouped = met.join(joined, "key", "left").select("band", "key", "sketch", F.coalesce("component", "key").alias("group"))
     side = lambda x: grouped.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("key", "sketch", "group")))
     apart = side("a").join(side("b"), "band").where(
         (F.col("group_a") < F.col("group_b")) & close(F.col("sketch_a"), F.col("sketch_b"))
     )
-    return links.union(verified(apart.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")), lines))
+    pairs = apart.select(*(f("key_a", "key_b").alias(x) for f, x in ((F.least, "a"), (F.greatest, "b"))))
+    return links.union(verified(pairs, long_enough))
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:
