@@ -140,3 +140,10 @@ def test_status_and_evaluation(spark):
     assert rows(labelled, "status", "is_anomaly") == [("evaluated", False), ("evaluated", True), ("evaluated", True), ("insufficient_track", None)]
     assert {r.status for r in A.label_status(table, F.lit(False)).collect()} == {"no_history", "insufficient_track"}
     assert tuple(A.detector_evaluation(labelled, F.lit(20.0), T0.date()).first()) == (T0.date(), 4, 3, 2, 2, 1, 0.75, 2 / 3)
+
+
+def test_days_are_written_in_few_files(spark, tmp_path):
+    rows = spark.range(0, 5000, 1, 16).selectExpr("id", "date_add(date'2024-03-01', cast(id % 10 as int)) AS event_date")
+    PL.write_days(rows, str(tmp_path / "days"))
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 5000
+    assert len(list(tmp_path.glob("days/event_date=*/*.parquet"))) == 10

@@ -77,6 +77,11 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
+def write_days(rows: DataFrame, path: str) -> None:
+    """Write a folder for each ``event_date``, with a few files of even size instead of one from every task."""
+    rows.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
+
+
 # --------------------------------------------------------------------------- raw
 
 
@@ -165,9 +170,7 @@ def _refine_batch(lake: Lake):
                 known = earlier.where((F.col("batch_id") < batch_id) & F.col("event_date").isin(days))
                 fresh = new_keys(candidates, known.select(*R.KEY)).persist()
                 cached.append(fresh)
-            fresh.write.mode("overwrite").partitionBy("event_date").parquet(
-                lake.path(f"silver/batch_id={batch_id}")
-            )
+            write_days(fresh, lake.path(f"silver/batch_id={batch_id}"))
             lake.wrote("silver")
             inserted = fresh.groupBy("batch_at").agg(F.count(F.lit(1)).alias("new_keys"))
             balance = R.batch_balance(marked).join(inserted, "batch_at", "left").select(
@@ -269,9 +272,7 @@ def publish_days(
             "traffic": S.cell_hour_traffic(chosen),
         }
         for name in PRODUCTS:
-            built[name].write.mode("overwrite").partitionBy("event_date").parquet(
-                lake.path(f"{name}/run={run}")
-            )
+            write_days(built[name], lake.path(f"{name}/run={run}"))
             lake.wrote(name, lake.path(f"{name}/run={run}"))
             written = spark.read.schema(PRODUCTS[name]).parquet(lake.path(f"{name}/run={run}"))
             counts = written.groupBy("event_date").agg(F.count(F.lit(1)).alias(f"n_{name}"))
@@ -350,7 +351,7 @@ def rescore_days(
         days = new.select(F.col("event_date").alias("scored_day"))
         features = written(TR.speed_features(tracks), "features")
         scores = A.score_vessel_days(features, days, models_for(spark, features, days, lake, run))
-        scores.write.mode("overwrite").partitionBy("event_date").parquet(lake.path(f"anomalies/run={run}"))
+        write_days(scores, lake.path(f"anomalies/run={run}"))
         lake.wrote("anomalies", lake.path(f"anomalies/run={run}"))
         new = new.select(
             "event_date", "revision", F.current_timestamp().alias("published_at"), F.lit(run).alias("run")
