@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import corpus_pipeline
 from wakeline.llm import lines
 from test_corpus import groups, invented, rows
 
@@ -33,3 +34,11 @@ def test_every_shingle_counts_for_signatures(spark):
     docs = spark.createDataFrame(list(enumerate(short + [x + "!" for x in short])), "doc_id long, text string")
     gone = rows(lines.duplicate_lines(docs).where("not kept"), "doc_id", "keep_doc_id")
     assert all(d == k + 400 for d, k in gone) and len(gone) >= 0.65 * 400
+
+
+def test_stage_drops_short_near_copies(spark):
+    rng = random.Random(6)
+    short = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(400)]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(short + [x + "!" for x in short])), "doc_id long, text string")
+    left = dict(rows(corpus_pipeline.distinct_lines(spark, docs, ""), "doc_id", "text"))
+    assert [left[i] for i in range(400)] == short and sum(left[i] == "" for i in range(400, 800)) >= 0.65 * 400
