@@ -27,6 +27,25 @@ def test_groups_match_all_pairs(spark):
     assert all(want <= got for want, got in zip(groups(len(texts), alike), kept))  # nothing joined that isn't linked
 
 
+def test_only_nearly_similar_pairs_are_compared_in_full(spark):
+    """Made-up copies of one text with eight words changed in each, most of them too far apart from each other."""
+    rng = random.Random(8)
+    original, texts = invented(rng, 90).split(), []
+    for _ in range(150):
+        words = list(original)
+        for at in rng.sample(range(90), 8):
+            words[at] = invented(rng, 1)
+        texts.append(" ".join(words))
+    texts += [text + " " + invented(rng, 1) for text in texts[:20]]
+    sets = [{t[i : i + 5] for i in range(len(t) - 4)} for t in texts]
+    every = list(combinations(range(len(texts)), 2))
+    alike = {(a, b) for a, b in every if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    table = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    one_band = table.selectExpr("0L AS band", "key", "0L AS sketch", "key AS group")
+    compared = set(rows(lines.pairs_apart(one_band, table), "a", "b"))
+    assert alike <= compared and 20 <= len(alike) and len(compared - alike) < 0.1 * len(every)
+
+
 def test_every_shingle_counts_for_signatures(spark):
     """Made-up pairs of short lines, of which the second has one more character: both have only a few shingles."""
     rng = random.Random(5)

@@ -19,6 +19,7 @@ MOST_APART = 11  # of these may differ; about 5 do at SIMILARITY, and 18 between
 # Multiples of the golden ratio, which lie evenly over all 64-bit numbers.
 MASKS = [(i * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63) for i in range(BANDS * ROWS)]
 SIMILARITY = 0.8
+WORDS = 16  # 64-bit words for the parities of a line's shingles
 
 
 def wide(line: Column) -> Column:
@@ -66,7 +67,7 @@ def shared_bands(lines: DataFrame) -> DataFrame:
     """Lines that agree with another one in a band of their MinHash signatures, which every shingle counts for.
 
     ``lines`` has one row for each ``key``. Returns a row for each line and such ``band``, with a
-    ``sketch`` of the whole signature and the ``first`` line of that band (its ``key`` and ``sketch``).
+    ``sketch`` of the whole signature and the number of lines of that band, ``size``.
     """
     starts = F.sequence(F.lit(1), last_start(F.col("wide")), F.lit(4 * AT_ONCE))
     # Past a line's end, its last shingle is taken again, which leaves every minimum as it is.
@@ -83,11 +84,16 @@ def shared_bands(lines: DataFrame) -> DataFrame:
     signed = hashed.groupBy("key").agg(*least).select(
         "key", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("sketch"), F.explode(F.array(*bands)).alias("band")
     )
-    # Each band has an order of its own, so that a line meets different first ones.
-    in_order = Window.partitionBy("band").orderBy(F.xxhash64("band", "key"), "key")
-    return signed.select(
-        "band", "key", "sketch", F.first(F.struct("key", "sketch")).over(in_order).alias("first"), F.lead("key").over(in_order).alias("next")
-    ).where("next is not null or key != first.key").drop("next")
+    return signed.withColumn("size", F.count("*").over(Window.partitionBy("band"))).where("size > 1")
+
+
+def central_lines(met: DataFrame) -> DataFrame:
+    """For each ``band``, the line (``key`` and ``sketch``) that meets the most others in all of its bands.
+
+    Of many edited copies, that is mostly the text they come from, which is more like each of them than they are like each other.
+    """
+    weights = met.groupBy("key").agg(F.sum("size").alias("weight"))
+    return met.join(weights, "key").groupBy("band").agg(F.max(F.struct("weight", "key", "sketch")).alias("centre"))
 
 
 def close(a: Column, b: Column) -> Column:
@@ -96,11 +102,26 @@ def close(a: Column, b: Column) -> Column:
     return F.bit_count(apart.bitwiseOR(F.shiftrightunsigned(apart, 1)).bitwiseAND(F.lit(0x5555555555555555))) <= MOST_APART
 
 
-def verified(pairs: DataFrame, occurrences: DataFrame) -> DataFrame:
+def parities(lines: DataFrame) -> DataFrame:
+    """``key``, number of different shingles (``n``) and, for each of 64 * WORDS classes of shingles, whether their number is odd (``p0`` and on)."""
+    each = lines.select("key", F.explode(shingles(F.col("text"))).alias("shingle"))
+    word, bit = F.shiftright("shingle", 6).bitwiseAND(F.lit(WORDS - 1)), F.expr("shiftleft(1L, cast(shingle & 63 as int))")
+    words = [F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"p{i}") for i in range(WORDS)]
+    return each.groupBy("key").agg(F.count("*").alias("n"), *words)
+
+
+def may_be_similar() -> Column:
+    """False only for lines ``a`` and ``b`` that can't reach SIMILARITY, by their ``parities``.
+
+    Each class whose parity differs holds a shingle that only one of the lines has, and similar lines have few of those.
+    """
+    differ = reduce(lambda a, b: a + b, (F.bit_count(F.col(f"p{i}_a").bitwiseXOR(F.col(f"p{i}_b"))) for i in range(WORDS)))
+    most = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("n_a") + F.col("n_b"))
+    return (F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b") - 1e-6) & (differ <= most + 1e-6)
+
+
+def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Those pairs of keys (``a``, ``b``) whose lines are similar, with a second hash of both."""
-    pairs = stored(pairs.distinct(), "line-pairs")
-    keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-pair-keys")
-    lines = stored(distinct_lines(occurrences.join(keys, "key", "left_semi")), "paired-lines", compression="zstd")
     side = lambda x: lines.select(F.col("key").alias(x), F.col("text").alias(f"text_{x}"))
     both = F.struct(shingles(F.col("text_a")).alias("a"), shingles(F.col("text_b")).alias("b"))
     # As arrays of one item, so that the sets and what they share are computed once.
@@ -108,30 +129,51 @@ def verified(pairs: DataFrame, occurrences: DataFrame) -> DataFrame:
         F.array(both), lambda x: F.struct(F.size(F.array_intersect(x["a"], x["b"])).alias("common"), (F.size(x["a"]) + F.size(x["b"])).alias("sum"))
     )
     alike = F.exists(sizes, lambda x: x["common"] >= SIMILARITY * (x["sum"] - x["common"]))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select(
+    # Pairs are small but take long, so they are dealt to all tasks and not merged into a few by their size.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(tasks, "a", "b").distinct().join(side("a"), "a").join(side("b"), "b").where(alike).select(
         "a", "b", second_hash(F.col("text_a")).alias("check_a"), second_hash(F.col("text_b")).alias("check_b")
     )
 
 
+def ordered(a: str, b: str) -> list[Column]:
+    """Two keys as ``a`` and ``b``, the smaller one first."""
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def pairs_apart(grouped: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pairs of keys (``a``, ``b``) that share a band, are in different groups and may be similar.
+
+    ``grouped`` has ``band``, ``key``, ``sketch`` and ``group``, and ``lines`` the texts. Only lines
+    with a close sketch in another group have their shingles counted.
+    """
+    other = grouped.select(F.col("band").alias("other_band"), F.col("sketch").alias("other_sketch"), F.col("group").alias("other_group"))
+    elsewhere = (F.col("band") == F.col("other_band")) & (F.col("group") != F.col("other_group"))
+    apart = stored(grouped.join(other, elsewhere & close(F.col("sketch"), F.col("other_sketch")), "left_semi"), "lines-apart")
+    apart = apart.join(stored(parities(lines.join(apart.select("key").distinct(), "key", "left_semi")), "line-parities"), "key")
+    side = lambda x: apart.select("band", *(F.col(c).alias(f"{c}_{x}") for c in apart.columns if c != "band"))
+    return side("a").join(side("b"), "band").where(
+        (F.col("group_a") < F.col("group_b")) & close(F.col("sketch_a"), F.col("sketch_b")) & may_be_similar()
+    ).select(*ordered("key_a", "key_b"))
+
+
 def similar_lines(occurrences: DataFrame) -> DataFrame:
     """Verified links that join all similar lines which share a band: keys and second hashes of both ends.
 
-    First, every line is compared with the first one of each of its bands. That joins most groups with
-    a link or two for each line, however large they are. Then lines of one band that are still in different groups are all compared.
+    First, every line is compared with the central one of each of its bands. That joins most groups with
+    a link or two for each line, however large they are. Then lines of one band that are still in different groups
+    are all compared: by sketch, by the parities of those with a close sketch, and the few left by all of their shingles.
     """
     long_enough = occurrences.where(F.length("text") >= SHINGLE + MIN_SHINGLES - 1)
     met = stored(shared_bands(distinct_lines(long_enough)), "line-bands")
-    to_first = met.where((F.col("key") != F.col("first.key")) & close(F.col("sketch"), F.col("first.sketch")))
-    ends = [f(F.col("first.key"), F.col("key")) for f in (F.least, F.greatest)]
-    links = stored(verified(to_first.select(ends[0].alias("a"), ends[1].alias("b")), long_enough), "line-links")
+    to_centre = met.join(central_lines(met), "band").where((F.col("key") != F.col("centre.key")) & close(F.col("sketch"), F.col("centre.sketch")))
+    # Stored, so that their size is known and few keys go to where the texts are read, which are then not shuffled for the join.
+    keys = stored(met.select("key").distinct(), "line-keys")
+    lines = stored(distinct_lines(long_enough.join(keys, "key", "left_semi")), "met-lines", compression="zstd")
+    links = stored(verified(to_centre.select(*ordered("key", "centre.key")), lines), "line-links")
     joined = connected_components(links.select("a", "b")).withColumnRenamed("node", "key")
-    grouped = met.join(joined, "key", "left").select("band", "key", "sketch", F.coalesce("component", "key").alias("group"))
-    side = lambda x: grouped.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("key", "sketch", "group")))
-    apart = side("a").join(side("b"), "band").where(
-        (F.col("group_a") < F.col("group_b")) & close(F.col("sketch_a"), F.col("sketch_b"))
-    )
-    pairs = apart.select(*(f("key_a", "key_b").alias(x) for f, x in ((F.least, "a"), (F.greatest, "b"))))
-    return links.union(verified(pairs, long_enough))
+    grouped = stored(met.join(joined, "key", "left").select("band", "key", "sketch", F.coalesce("component", "key").alias("group")), "line-groups")
+    return links.union(verified(pairs_apart(grouped, lines), lines))
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:
