@@ -13,7 +13,7 @@ from wakeline.llm.storage import stored
 SHINGLE = 5  # characters of a shingle
 MIN_SHINGLES = 4  # with fewer, one more or less is already below SIMILARITY
 BANDS, ROWS = 8, 5
-AT_ONCE = 16  # shingles that one row of the signature job holds, which saves most of the work of an aggregation for each
+AT_ONCE = 32  # shingles that one row of the signature job holds, which saves most of the work of an aggregation for each
 SKETCHED = 32  # values of a signature that leave two bits each in its sketch
 MOST_APART = 11  # of these may differ; about 5 do at SIMILARITY, and 18 between unlike lines that share a band
 # Multiples of the golden ratio, which lie evenly over all 64-bit numbers.
