@@ -46,6 +46,22 @@ def test_only_nearly_similar_pairs_are_compared_in_full(spark):
     assert alike <= compared and 20 <= len(alike) and len(compared - alike) < 0.1 * len(every)
 
 
+def test_texts_are_shuffled_once_for_signatures_and_their_lines(spark, capsys):
+    """Made-up lines, of which two differ in their last character."""
+    rng = random.Random(12)
+    texts = [invented(rng, 40) for _ in range(30)]
+    texts.append(texts[0] + "!")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    met = lines.with_bands(lines.distinct_lines(lines.split_lines(docs)))
+    assert {text for (text,) in rows(met, "text")} == {texts[0], texts[-1]}
+    assert all(size == 2 for (bands,) in rows(met, "bands") for _, size in bands)
+    capsys.readouterr()
+    met.collect()
+    met.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+
+
 def test_every_shingle_counts_for_signatures(spark):
     """Made-up pairs of short lines, of which the second has one more character: both have only a few shingles."""
     rng = random.Random(5)

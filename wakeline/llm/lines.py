@@ -87,6 +87,15 @@ def shared_bands(lines: DataFrame) -> DataFrame:
     return signed.withColumn("size", F.count("*").over(Window.partitionBy("band"))).where("size > 1")
 
 
+def with_bands(lines: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of those lines that share a band, with their ``sketch`` and an array of all such ``bands``, each with its ``size``.
+
+    Both sides of the join read the texts from one shuffle, as long as it stands in the same job as the signatures.
+    """
+    met = shared_bands(lines).groupBy("key").agg(F.min("sketch").alias("sketch"), F.collect_list(F.struct("band", "size")).alias("bands"))
+    return lines.join(met, "key")
+
+
 def central_lines(met: DataFrame) -> DataFrame:
     """For each ``band``, the line (``key`` and ``sketch``) that meets the most others in all of its bands.
 
@@ -164,12 +173,9 @@ def similar_lines(occurrences: DataFrame) -> DataFrame:
     a link or two for each line, however large they are. Then lines of one band that are still in different groups
     are all compared: by sketch, by the parities of those with a close sketch, and the few left by all of their shingles.
     """
-    long_enough = occurrences.where(F.length("text") >= SHINGLE + MIN_SHINGLES - 1)
-    met = stored(shared_bands(distinct_lines(long_enough)), "line-bands")
+    lines = stored(with_bands(distinct_lines(occurrences.where(F.length("text") >= SHINGLE + MIN_SHINGLES - 1))), "met-lines", compression="zstd")
+    met = lines.select("key", "sketch", F.inline("bands"))
     to_centre = met.join(central_lines(met), "band").where((F.col("key") != F.col("centre.key")) & close(F.col("sketch"), F.col("centre.sketch")))
-    # Stored, so that their size is known and few keys go to where the texts are read, which are then not shuffled for the join.
-    keys = stored(met.select("key").distinct(), "line-keys")
-    lines = stored(distinct_lines(long_enough.join(keys, "key", "left_semi")), "met-lines", compression="zstd")
     links = stored(verified(to_centre.select(*ordered("key", "centre.key")), lines), "line-links")
     joined = connected_components(links.select("a", "b")).withColumnRenamed("node", "key")
     grouped = stored(met.join(joined, "key", "left").select("band", "key", "sketch", F.coalesce("component", "key").alias("group")), "line-groups")
